@@ -13,7 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.plans import churn, cohort, marts, monthly, rfm
+from cartwheel.functions import scoring
+from cartwheel.functions.scoring import DEFAULT_THRESHOLD
+from cartwheel.plans import churn, cohort, evaluation, marts, monthly, reports, rfm, risk
 from cartwheel.plans.marts import MartStore
 from cartwheel.plans.orders import base_orders, delivered_orders, history_orders, order_payment_totals
 from cartwheel.session import apply_job_settings, state_root, warehouse_root
@@ -244,3 +246,146 @@ def run_mart_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return steps.where(F.col("step") != "ingest_raw_bundle").select(
         F.col("step").alias("mart"), F.col("rows")
     )
+
+
+# ---------------------------------------------------------------- reports over the marts
+
+
+def run_segment_kpis(spark: SparkSession, source_dir: str, state: str = "All", segment: str = "All") -> DataFrame:
+    """Headline KPIs of the segmented persons, optionally filtered by state and segment."""
+    return reports.segment_kpis(segment_geo_rows(spark, source_dir), state, segment)
+
+
+def run_top_states(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.top_states(segment_geo_rows(spark, source_dir))
+
+
+def run_top_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.top_customers(segment_geo_rows(spark, source_dir))
+
+
+def run_top_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.top_categories(run_category_sales_monthly(spark, source_dir))
+
+
+def run_revenue_trend(spark: SparkSession, source_dir: str, category: str | None = None) -> DataFrame:
+    return reports.revenue_trend(run_category_sales_monthly(spark, source_dir), category)
+
+
+def run_retention_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.retention_matrix(run_cohort_retention(spark, source_dir))
+
+
+def run_retention_log_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.retention_log_matrix(run_retention_matrix(spark, source_dir))
+
+
+def run_delivery_days_long(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.delivery_days_long(run_delivery_performance_monthly(spark, source_dir))
+
+
+def run_review_share_long(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.review_share_long(run_review_monthly(spark, source_dir))
+
+
+def run_late_vs_review(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.late_vs_review(
+        run_delivery_performance_monthly(spark, source_dir), run_review_monthly(spark, source_dir)
+    )
+
+
+def run_filter_lists(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Choice lists for report filters."""
+    source, store = context(spark, source_dir)
+    geo = segment_geo_rows(spark, source_dir)
+    categories = run_category_sales_monthly(spark, source_dir)
+    marts.build_churn_features_snapshot(source, store)
+    return reports.filter_lists(geo, categories, store.read("customer_churn_features_snapshot"))
+
+
+# ---------------------------------------------------------------- stand-in score, bands and insights
+
+
+def scored_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The scoring snapshot scored with the stand-in coefficients."""
+    return risk.score_fixed(scoring_rows(spark, source_dir))
+
+
+def banded_snapshot(spark: SparkSession, source_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    return risk.with_bands(scored_snapshot(spark, source_dir), threshold)
+
+
+def run_score_fixed(spark: SparkSession, source_dir: str) -> DataFrame:
+    return scored_snapshot(spark, source_dir)
+
+
+def run_risk_bands(spark: SparkSession, source_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    return risk.risk_bands(scored_snapshot(spark, source_dir), threshold)
+
+
+def run_risk_band_counts(spark: SparkSession, source_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    return risk.risk_band_counts(banded_snapshot(spark, source_dir, threshold))
+
+
+def run_risk_totals(spark: SparkSession, source_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    return risk.risk_totals(banded_snapshot(spark, source_dir, threshold))
+
+
+def run_score_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    return risk.score_histogram(scored_snapshot(spark, source_dir))
+
+
+def run_high_risk_states(spark: SparkSession, source_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    return risk.high_risk_states(banded_snapshot(spark, source_dir, threshold))
+
+
+def run_insight_flags(spark: SparkSession, source_dir: str) -> DataFrame:
+    flagged = risk.insight_flags(scored_snapshot(spark, source_dir))
+    return flagged.select("customer_unique_id", *[c for c, _ in scoring.DRIVERS])
+
+
+def run_driver_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return risk.driver_counts(risk.insight_flags(scored_snapshot(spark, source_dir)))
+
+
+def run_action_counts(spark: SparkSession, source_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    return risk.action_counts(risk.insight_flags(banded_snapshot(spark, source_dir, threshold)))
+
+
+def run_suggestions(spark: SparkSession, source_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    return risk.suggestions(banded_snapshot(spark, source_dir, threshold))
+
+
+# ---------------------------------------------------------------- evaluation of the stand-in score
+
+
+def evaluation_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Training snapshot rows with the stand-in score as ``s`` and the label as ``y``."""
+    rows = training_rows(spark, source_dir)
+    return rows.select(
+        F.col("will_reorder_90d").alias("y"), scoring.stand_in_probability().alias("s")
+    )
+
+
+def run_confusion_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return evaluation.confusion_matrix(evaluation_rows(spark, source_dir), "y", "s", 0.5)
+
+
+def run_classification_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return evaluation.classification_report(evaluation_rows(spark, source_dir), "y", "s", 0.5)
+
+
+def run_roc_auc(spark: SparkSession, source_dir: str) -> DataFrame:
+    return evaluation.roc_auc(evaluation_rows(spark, source_dir), "y", "s")
+
+
+def run_average_precision(spark: SparkSession, source_dir: str) -> DataFrame:
+    return evaluation.average_precision(evaluation_rows(spark, source_dir), "y", "s")
+
+
+def run_pr_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    return evaluation.pr_curve(evaluation_rows(spark, source_dir), "y", "s")
+
+
+def run_best_f1_threshold(spark: SparkSession, source_dir: str) -> DataFrame:
+    return evaluation.best_f1_threshold(evaluation.pr_curve(evaluation_rows(spark, source_dir), "y", "s"))
