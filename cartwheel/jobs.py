@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions import scoring
 from cartwheel.functions.scoring import DEFAULT_THRESHOLD
-from cartwheel.plans import churn, cohort, evaluation, marts, monthly, reports, rfm, risk
+from cartwheel.plans import approx, churn, cohort, evaluation, geo, marts, monthly, reports, rfm, risk, scorelog, uploads
 from cartwheel.plans.marts import MartStore
 from cartwheel.plans.orders import base_orders, delivered_orders, history_orders, order_payment_totals
 from cartwheel.session import apply_job_settings, state_root, warehouse_root
 from cartwheel.sources.ingest import ingest_raw_bundle, typed_orders
+from cartwheel.sources.schemas import PREDICTION_LOG_SCHEMA
 from cartwheel.sources.tables import RetailSource
 
 
@@ -389,3 +390,94 @@ def run_pr_curve(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_best_f1_threshold(spark: SparkSession, source_dir: str) -> DataFrame:
     return evaluation.best_f1_threshold(evaluation.pr_curve(evaluation_rows(spark, source_dir), "y", "s"))
+
+
+# ---------------------------------------------------------------- prediction log and uploads
+
+
+def run_run_summary(spark: SparkSession, source_dir: str, limit: int = scorelog.SUMMARY_LIMIT) -> DataFrame:
+    source, _ = context(spark, source_dir)
+    return scorelog.run_summary(source.score_log(), limit)
+
+
+def run_run_detail(spark: SparkSession, source_dir: str, run_id: str | None = None) -> DataFrame:
+    source, _ = context(spark, source_dir)
+    return scorelog.run_detail(source.score_log(), run_id)
+
+
+def run_run_band_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    source, _ = context(spark, source_dir)
+    return scorelog.run_band_histogram(source.score_log())
+
+
+def run_batch_score_upload(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score every uploaded line, export the scored lines per upload and log them as upload runs."""
+    source, store = context(spark, source_dir)
+    requests = source.score_requests()
+    scored = uploads.score_upload(requests)
+    uploads.export_scored_csv(scored, store.path("scored_uploads"))
+    return scored.select("upload_id", "customer_unique_id", "reorder_proba_90d", "risk_bucket")
+
+
+def run_export_scored_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write scored lines per upload as CSV with header and return what reads back."""
+    source, store = context(spark, source_dir)
+    scored = uploads.score_upload(source.score_requests())
+    out = store.path("scored_uploads")
+    uploads.export_scored_csv(scored, out)
+    back = uploads.read_exported_csv(spark, out, scored.schema)
+    return back.select("upload_id", "customer_unique_id", "reorder_proba_90d", "risk_bucket")
+
+
+def first_upload(requests: DataFrame) -> tuple[str, dt.datetime] | None:
+    """The earliest upload (by upload time, then id) and its upload time."""
+    row = (
+        requests.groupBy("upload_id")
+        .agg(F.max("uploaded_at").alias("t"))
+        .orderBy(F.col("t").asc(), F.col("upload_id").asc())
+        .first()
+    )
+    return None if row is None else (row["upload_id"], row["t"])
+
+
+def run_append_prediction_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Append the earliest upload's scored lines to the prediction log, run time = its upload time.
+
+    A second call finds the run already logged: the append is refused and the
+    logged rows are returned unchanged.
+    """
+    source, store = context(spark, source_dir)
+    requests = source.score_requests()
+    chosen = first_upload(requests)
+    if chosen is None:
+        raise ValueError("no upload to log")
+    upload_id, run_time = chosen
+    lines = uploads.score_upload(requests.where(F.col("upload_id") == F.lit(upload_id)))
+    log_path = store.path("customer_churn_predictions_log")
+    run_id = scorelog.make_run_id(uploads.UPLOAD_SOURCE, uploads.UPLOAD_MODEL, run_time)
+    try:
+        uploads.log_upload_run(lines, log_path, run_time)
+    except ValueError:
+        pass  # already logged by an earlier call: the log keeps the first append
+    log = spark.read.schema(PREDICTION_LOG_SCHEMA).parquet(log_path).where(F.col("run_id") == F.lit(run_id))
+    return log.select(
+        "run_id", "source", "snapshot_date", "model_name", "threshold", "customer_unique_id",
+        "reorder_proba_90d", "risk_bucket", "scored_at",
+    )
+
+
+# ---------------------------------------------------------------- approximate summaries and geography
+
+
+def run_approx_monthly_active_persons(spark: SparkSession, source_dir: str) -> DataFrame:
+    source, _ = context(spark, source_dir)
+    return approx.approx_monthly_active_persons(source.orders(), source.customers())
+
+
+def run_approx_monetary_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_quantiles(run_rfm_snapshot(spark, source_dir), "monetary")
+
+
+def run_geo_zip_centroids(spark: SparkSession, source_dir: str) -> DataFrame:
+    source, _ = context(spark, source_dir)
+    return geo.geo_zip_centroids(source.geolocation())
