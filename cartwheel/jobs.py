@@ -10,18 +10,36 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.ml import Pipeline
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.functions import scoring
 from cartwheel.functions.scoring import DEFAULT_THRESHOLD
-from cartwheel.plans import approx, churn, cohort, evaluation, geo, marts, monthly, reports, rfm, risk, scorelog, uploads
+from cartwheel.operators.ranking import materialize
+from cartwheel.plans import (
+    approx,
+    churn,
+    cohort,
+    evaluation,
+    geo,
+    marts,
+    modeling,
+    monthly,
+    reports,
+    rfm,
+    risk,
+    scorelog,
+    uploads,
+)
 from cartwheel.plans.marts import MartStore
 from cartwheel.plans.orders import base_orders, delivered_orders, history_orders, order_payment_totals
 from cartwheel.session import apply_job_settings, state_root, warehouse_root
 from cartwheel.sources.ingest import ingest_raw_bundle, typed_orders
-from cartwheel.sources.schemas import PREDICTION_LOG_SCHEMA
-from cartwheel.sources.tables import RetailSource
+from cartwheel.sources.schemas import NUMERIC_FEATURES, PREDICTION_LOG_SCHEMA
+from cartwheel.sources.tables import RetailSource, table_exists
+from cartwheel.streaming import monitors
 
 
 def context(spark: SparkSession, source_dir: str) -> tuple[RetailSource, MartStore]:
@@ -481,3 +499,192 @@ def run_approx_monetary_quantiles(spark: SparkSession, source_dir: str) -> DataF
 def run_geo_zip_centroids(spark: SparkSession, source_dir: str) -> DataFrame:
     source, _ = context(spark, source_dir)
     return geo.geo_zip_centroids(source.geolocation())
+
+
+# ---------------------------------------------------------------- streams
+
+
+def run_log_stream_run_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-run summary of the prediction log read as a stream (resumes from its checkpoint)."""
+    return monitors.log_stream_run_summary(spark, source_dir, state_dir(spark, source_dir, "log_stream_run_summary"))
+
+
+def run_orders_stream_delivery_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly delivery performance maintained from the order stream."""
+    return monitors.orders_stream_delivery_monthly(
+        spark, source_dir, state_dir(spark, source_dir, "orders_stream_delivery_monthly")
+    )
+
+
+def run_requests_stream_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Uploaded lines scored as they arrive."""
+    return monitors.requests_stream_scoring(spark, source_dir, state_dir(spark, source_dir, "requests_stream_scoring"))
+
+
+# ---------------------------------------------------------------- models
+
+
+def model_dir(spark: SparkSession, source_dir: str) -> str:
+    return state_dir(spark, source_dir, "models")
+
+
+def _split_training(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    """75 / 25 stratified split of the training snapshot, fixed once in the checkpoint folder."""
+    split = materialize(modeling.stratified_split(training_rows(spark, source_dir)))
+    return split.where(F.col("split") == "train"), split.where(F.col("split") == "test")
+
+
+def run_stratified_split(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Training snapshot rows with their split side."""
+    return modeling.stratified_split(training_rows(spark, source_dir)).select(
+        "customer_unique_id", "will_reorder_90d", "split"
+    )
+
+
+def run_impute_numeric_median(spark: SparkSession, source_dir: str) -> DataFrame:
+    return modeling.numeric_medians(training_rows(spark, source_dir))
+
+
+def run_impute_state_mode(spark: SparkSession, source_dir: str) -> DataFrame:
+    return modeling.state_mode(training_rows(spark, source_dir))
+
+
+def run_standardize_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    rows = training_rows(spark, source_dir)
+    medians = {r["feature"]: r["median"] for r in modeling.numeric_medians(rows).collect()}
+    return modeling.standardization(modeling.fill_with_medians(rows, medians))
+
+
+def run_class_weights(spark: SparkSession, source_dir: str) -> DataFrame:
+    return modeling.class_weights(training_rows(spark, source_dir))
+
+
+def run_one_hot_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """State indicators fitted on the training split, applied to training and scoring rows."""
+    train, _ = _split_training(spark, source_dir)
+    stats = modeling.FeatureStats.fit(train)
+    encoder = Pipeline(stages=modeling.feature_stages(stats, scale=False)).fit(train)
+    rows = training_rows(spark, source_dir).select("customer_unique_id", *NUMERIC_FEATURES, "customer_state")
+    rows = rows.unionByName(scoring_rows(spark, source_dir).select(rows.columns))
+    encoded = encoder.transform(rows)
+    return encoded.select(
+        "customer_unique_id", "customer_state", vector_to_array("state_vector").alias("state_indicators")
+    )
+
+
+def run_train_churn_models(spark: SparkSession, source_dir: str, num_trees: int = 400) -> DataFrame:
+    """Train class-balanced logistic regression and random forest; hold-out metrics of each."""
+    train, test = _split_training(spark, source_dir)
+    stats = modeling.FeatureStats.fit(train)
+    fitted = {
+        "logreg": modeling.train_logreg(train, stats),
+        "rf": modeling.train_random_forest(train, stats, num_trees=num_trees),
+    }
+    out = model_dir(spark, source_dir)
+    metrics = None
+    for name, model in fitted.items():
+        m = modeling.test_metrics(name, modeling.reorder_probability(model, test))
+        modeling.save_model(model, m, f"{out}/{name}")
+        metrics = m if metrics is None else metrics.unionByName(m)
+    return metrics
+
+
+def _trained_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    out = model_dir(spark, source_dir)
+    if not all(table_exists(spark, f"{out}/{n}/model") for n in ("logreg", "rf")):
+        run_train_churn_models(spark, source_dir)
+    return modeling.load_metrics(spark, f"{out}/logreg").unionByName(modeling.load_metrics(spark, f"{out}/rf"))
+
+
+def run_select_best_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keep the model with the highest test PR-AUC; save it as the chosen model with its metrics."""
+    metrics = _trained_metrics(spark, source_dir)
+    best = modeling.select_best(metrics)
+    out = model_dir(spark, source_dir)
+    chosen = metrics.where(F.col("model") == best)
+    modeling.save_model(modeling.load_model(f"{out}/{best}"), chosen, f"{out}/best")
+    return metrics.select(
+        "model", "roc_auc", "pr_auc", "tn", "fp", "fn", "tp", (F.col("model") == F.lit(best)).alias("selected")
+    )
+
+
+def _mlp(spark: SparkSession, source_dir: str):
+    train, test = _split_training(spark, source_dir)
+    inner = materialize(modeling.stratified_split(train.drop("split"), test_fraction=modeling.VALIDATION_FRACTION))
+    fit_rows = inner.where(F.col("split") == "train").drop("split")
+    validation = inner.where(F.col("split") == "test").drop("split")
+    stats = modeling.FeatureStats.fit(fit_rows)
+    model, history = modeling.train_mlp(fit_rows, validation, stats)
+    return model, history, test
+
+
+def run_train_churn_mlp(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Network trained with early stopping; test metrics at the best-F1 threshold."""
+    model, history, test = _mlp(spark, source_dir)
+    scored = modeling.reorder_probability(model, test)
+    curve = evaluation.pr_curve(scored, "will_reorder_90d", "reorder_proba_90d")
+    best = evaluation.best_f1_threshold(curve).first()
+    threshold = best["threshold"] if best and best["threshold"] is not None else 0.5
+    base = modeling.test_metrics("mlp", scored).drop("tn", "fp", "fn", "tp")
+    cm = evaluation.confusion_matrix(scored, "will_reorder_90d", "reorder_proba_90d", threshold)
+    counts = cm.agg(
+        *[
+            F.sum(F.when((F.col("actual") == a) & (F.col("predicted") == p), F.col("n"))).alias(n)
+            for a, p, n in ((0, 0, "tn"), (0, 1, "fp"), (1, 0, "fn"), (1, 1, "tp"))
+        ]
+    )
+    metrics = base.crossJoin(counts).withColumn("threshold", F.lit(float(threshold)))
+    out = f"{model_dir(spark, source_dir)}/mlp"
+    modeling.save_model(model, metrics, out)
+    spark.createDataFrame(history, HISTORY_SCHEMA).coalesce(1).write.mode("overwrite").json(f"{out}/history")
+    return metrics
+
+
+HISTORY_SCHEMA = "epoch int, train_loss double, val_roc_auc double, val_pr_auc double"
+
+
+def run_training_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-epoch loss and validation metrics of the network (trains it when no history is stored)."""
+    out = f"{model_dir(spark, source_dir)}/mlp/history"
+    if not table_exists(spark, out):
+        run_train_churn_mlp(spark, source_dir)
+    return spark.read.schema(HISTORY_SCHEMA).json(out)
+
+
+def chosen_model(spark: SparkSession, source_dir: str):
+    out = model_dir(spark, source_dir)
+    if not table_exists(spark, f"{out}/best/model"):
+        run_select_best_model(spark, source_dir)
+    return modeling.load_model(f"{out}/best"), modeling.load_metrics(spark, f"{out}/best").first()["model"]
+
+
+def run_score_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """P(reorder within 90 days) from the chosen model for the scoring snapshot and uploaded lines."""
+    model, name = chosen_model(spark, source_dir)
+    snapshot = modeling.reorder_probability(model, scoring_rows(spark, source_dir)).select(
+        F.lit("snapshot").alias("source"), F.lit(None).cast("string").alias("upload_id"),
+        "customer_unique_id", "reorder_proba_90d",
+    )
+    source, _ = context(spark, source_dir)
+    requests = modeling.reorder_probability(model, source.score_requests()).select(
+        F.lit("upload").alias("source"), "upload_id", "customer_unique_id", "reorder_proba_90d"
+    )
+    return snapshot.unionByName(requests).withColumn("model_name", F.lit(name))
+
+
+def run_score_snapshot_and_log(
+    spark: SparkSession, source_dir: str, run_time: dt.datetime | None = None, threshold: float = DEFAULT_THRESHOLD
+) -> DataFrame:
+    """Score the features snapshot with the chosen model, band it and append the run to the log."""
+    model, name = chosen_model(spark, source_dir)
+    run_time = run_time or dt.datetime.now().replace(microsecond=0)
+    features = scoring_rows(spark, source_dir)
+    scored = risk.with_bands(modeling.reorder_probability(model, features), threshold)
+    day = churn.SCORING_SNAPSHOT
+    run_id = scorelog.make_run_id("snapshot", name, run_time, day)
+    rows = scorelog.log_rows(scored, run_id, "snapshot", name, threshold, run_time, day)
+    _, store = context(spark, source_dir)
+    log_path = store.path("customer_churn_predictions_log")
+    scorelog.append_run(log_path, rows)
+    logged = spark.read.schema(PREDICTION_LOG_SCHEMA).parquet(log_path).where(F.col("run_id") == F.lit(run_id))
+    return logged.select(*PREDICTION_LOG_SCHEMA.fieldNames())

@@ -53,3 +53,9 @@ s AS (SELECT geolocation_zip_code_prefix AS z, geolocation_state AS state,
       FROM d GROUP BY 1, 2)
 SELECT p.z AS zip_code_prefix, p.lat, p.lng, p.points, s.state FROM p LEFT JOIN s ON s.z = p.z AND s.rk = 1
 """
+
+LOG_STREAM_RUN_SUMMARY_SQL = """
+SELECT run_id, COUNT(*) AS rows, CAST(SUM(reorder_proba_90d) AS DOUBLE) / COUNT(reorder_proba_90d) AS avg_prob,
+       100.0 * COUNT(*) FILTER (WHERE risk_bucket = 'high') / COUNT(*) AS high_risk_pct
+FROM score_log WHERE run_id IS NOT NULL GROUP BY run_id
+"""
