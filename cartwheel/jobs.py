@@ -434,6 +434,7 @@ def run_batch_score_upload(spark: SparkSession, source_dir: str) -> DataFrame:
     requests = source.score_requests()
     scored = uploads.score_upload(requests)
     uploads.export_scored_csv(scored, store.path("scored_uploads"))
+    uploads.log_upload_runs(scored, store.path("customer_churn_predictions_log"))
     return scored.select("upload_id", "customer_unique_id", "reorder_proba_90d", "risk_bucket")
 
 
