@@ -110,10 +110,7 @@ def rfm_snapshot(
     distinct orders and a plain count is the distinct-order count.
     """
     delivered = delivered_orders(orders, customers)
-    if snapshot_date is None:
-        snap = F.broadcast(latest_purchase_date(orders))
-    else:
-        snap = orders.sparkSession.range(1).select(F.lit(snapshot_date).alias("snapshot_date"))
+    if snapshot_date is not None:
         delivered = delivered.where(F.col("purchase_ts") < next_midnight(F.lit(snapshot_date)))
     paid = delivered.join(order_payment_totals(payments), "order_id", "left").select(
         "customer_unique_id",
@@ -126,8 +123,13 @@ def rfm_snapshot(
         F.count(F.lit(1)).cast("int").alias("frequency"),
         F.sum("value").cast(MONEY).alias("monetary"),
     )
+    if snapshot_date is None:
+        # One-row scalar from all orders, joined as a broadcast.
+        with_day = per_person.crossJoin(F.broadcast(latest_purchase_date(orders)))
+    else:
+        with_day = per_person.withColumn("snapshot_date", F.lit(snapshot_date))
     cut = next_midnight(F.col("snapshot_date"))
-    return per_person.crossJoin(snap).select(
+    return with_day.select(
         "snapshot_date",
         "customer_unique_id",
         elapsed_days(F.col("last_purchase_timestamp"), cut).alias("recency_days"),
