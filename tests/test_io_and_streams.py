@@ -134,3 +134,17 @@ def test_stratified_split_keeps_label_shares(spark):
 
 def test_data_root_is_configured():
     assert os.path.isdir(os.path.join(data_root(), "sf0.01"))
+
+
+def test_refresh_twice_leaves_identical_tables(spark, sf0001):
+    from cartwheel.plans.marts import MARTS, refresh_all_marts
+
+    store = MartStore(spark, tempfile.mkdtemp(prefix="refresh-"))
+    source = RetailSource(spark, sf0001)
+    raw = store.path("raw")
+    first = {r["step"]: r["rows"] for r in refresh_all_marts(source, store, raw).collect()}
+    tables = {t: sorted(map(str, store.read(t).collect())) for t in MARTS}
+    second = {r["step"]: r["rows"] for r in refresh_all_marts(source, store, raw).collect()}
+    assert first == second
+    for t in MARTS:
+        assert sorted(map(str, store.read(t).collect())) == tables[t], t
