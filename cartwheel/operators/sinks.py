@@ -48,13 +48,31 @@ def append_partition(df: DataFrame, path: str, schema: StructType, by: str, valu
     Used for append-only logs: earlier partitions are never rewritten.
     """
     spark = df.sparkSession
-    if table_exists(spark, path):
-        existing = read_mart(spark, path, schema).where(F.col(by) == F.lit(value))
-        if not existing.isEmpty():
-            raise ValueError(f"{by}={value!r} is already present in {path}; refusing to append it again")
+    if str(value) in partition_values(spark, path, by):
+        raise ValueError(f"{by}={value!r} is already present in {path}; refusing to append it again")
     conform(df, schema).write.mode("append").partitionBy(by).parquet(path)
 
 
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """Values of partition ``column`` present under ``path``, read from the folder names only.
+
+    Finding the latest snapshot this way lists one directory level instead of
+    reading the footers of every file of every snapshot.
+    """
+    if not table_exists(spark, path):
+        return []
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    prefix = f"{column}="
+    unescape = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName
+    return [
+        unescape(status.getPath().getName()[len(prefix) :])
+        for status in fs.listStatus(jpath)
+        if status.isDirectory() and status.getPath().getName().startswith(prefix)
+    ]
+
+
 def require_rows(df: DataFrame, what: str) -> DataFrame:
     """Fail when ``df`` has no row (reads at most one row)."""
     if df.isEmpty():

@@ -15,7 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cartwheel.operators.sinks import read_mart, replace_partitions, replace_table, require_rows
+from cartwheel.operators.sinks import (
+    partition_values,
+    read_mart,
+    replace_partitions,
+    replace_table,
+    require_rows,
+)
 from cartwheel.plans import churn, cohort, monthly, rfm
 from cartwheel.sources.ingest import ingest_raw_bundle
 from cartwheel.sources.tables import RetailSource, table_exists
@@ -60,11 +66,16 @@ class MartStore:
     def snapshot(self, table: str, day: dt.date) -> DataFrame:
         return self.read(table).where(F.col("snapshot_date") == F.lit(day))
 
-    def latest(self, table: str) -> DataFrame:
-        """Rows of the latest snapshot date; fails when the table is missing or empty."""
-        if not self.exists(table):
+    def latest_day(self, table: str) -> dt.date:
+        """Greatest snapshot date of a snapshot table, from its partition folders."""
+        days = partition_values(self.spark, self.path(table), "snapshot_date")
+        if not days:
             raise ValueError(f"{table}: table is empty")
-        return rfm.latest_snapshot(self.read(table))
+        return dt.date.fromisoformat(max(days))
+
+    def latest(self, table: str) -> DataFrame:
+        """Rows of the latest snapshot date (one partition read); fails when the table is empty."""
+        return self.snapshot(table, self.latest_day(table))
 
 
 def build_rfm_snapshot(source: RetailSource, store: MartStore) -> DataFrame:
@@ -82,10 +93,10 @@ def build_rfm_segments(store: MartStore) -> tuple[DataFrame, DataFrame]:
 
     Returns the segment rows and the segment counts (customers per segment).
     """
-    latest = require_rows(store.latest("customer_rfm_snapshot"), "rfm segments input")
+    day = store.latest_day("customer_rfm_snapshot")
+    latest = require_rows(store.snapshot("customer_rfm_snapshot", day), "rfm segments input")
     scored = rfm.rfm_scored(latest)
     store.replace_snapshot(scored, "customer_rfm_scored")
-    day = latest.select("snapshot_date").first()["snapshot_date"]
     scored_rows = store.snapshot("customer_rfm_scored", day)
     store.replace_snapshot(rfm.rfm_segments(scored_rows), "customer_segments_snapshot")
     segments = store.snapshot("customer_segments_snapshot", day)
@@ -95,8 +106,8 @@ def build_rfm_segments(store: MartStore) -> tuple[DataFrame, DataFrame]:
 
 def build_segment_geo(source: RetailSource, store: MartStore) -> DataFrame:
     """Attach state and city to the latest segments and replace that date."""
-    segments = store.latest("customer_segments_snapshot")
-    day = segments.select("snapshot_date").first()["snapshot_date"]
+    day = store.latest_day("customer_segments_snapshot")
+    segments = store.snapshot("customer_segments_snapshot", day)
     store.replace_snapshot(rfm.segment_geo(segments, source.customers()), "customer_segment_geo_snapshot")
     return store.snapshot("customer_segment_geo_snapshot", day)
 
