@@ -112,39 +112,55 @@ def rank_score(position: Column, n: Column, bins: int = 5) -> Column:
     return F.greatest(F.lit(1), F.call_function("div", steps, n - F.lit(1))).cast("int")
 
 
-def _covering(placed: DataFrame, targets: DataFrame, index: str, name: str) -> DataFrame:
-    """The distinct value whose run of positions [cum - c, cum) holds the 0-based ``index``."""
-    holds = (F.col("_cum") - F.col("_c") <= F.col(index)) & (F.col(index) < F.col("_cum"))
-    return placed.join(F.broadcast(targets.select("p", index)), holds).select(
-        "p", F.col("_v").cast("double").alias(name)
-    )
-
-
-def exact_percentiles(df: DataFrame, column: str, probs: Sequence[float]) -> DataFrame:
-    """Exact linear-interpolated percentiles of ``column`` at any cardinality.
-
-    Returns one row per probability: ``p`` and ``value`` (double; null when the
-    column has no non-null value).  Values are first counted per distinct value
-    (map-side combined), the distinct values are placed with running counts, and
-    only the two neighbouring values of each target position are read.  Nothing
-    proportional to the data reaches one task or the driver.
+def exact_percentiles_by(df: DataFrame, group: str, column: str, probs: Sequence[float]) -> DataFrame:
+    """Exact linear-interpolated percentiles of ``column`` within each value of ``group``.
+
+    Returns one row per (group, p): ``group``, ``p``, ``value`` (double).  Values are
+    first counted per (group, distinct value) with map-side combining; the distinct
+    values are placed with distributed running counts over (group, value); then only
+    the two neighbouring values of each target position are read.  Nothing
+    proportional to the data reaches one task or the driver; the broadcast target
+    table has one row per group and probability.
     """
     spark = df.sparkSession
     v = F.col(column)
-    counts = df.where(v.isNotNull() & ~F.isnan(v.cast("double"))).groupBy(v.alias("_v")).agg(
-        F.count(F.lit(1)).alias("_c")
+    counts = (
+        df.where(v.isNotNull() & ~F.isnan(v.cast("double")))
+        .groupBy(F.col(group).alias("_g"), v.alias("_v"))
+        .agg(F.count(F.lit(1)).alias("_c"))
     )
-    placed = with_running_totals(counts, [F.col("_v").asc()], {"_cum": F.col("_c")})
-    total = placed.agg(F.sum("_c").alias("_n"))
+    placed = with_running_totals(counts, [F.col("_g").asc(), F.col("_v").asc()], {"_cum": F.col("_c")})
+    bounds = placed.groupBy("_g").agg(F.min(F.col("_cum") - F.col("_c")).alias("_start"), F.sum("_c").alias("_n"))
+    probabilities = spark.createDataFrame([(float(p),) for p in probs], "p double")
     targets = (
-        spark.createDataFrame([(float(p),) for p in probs], "p double")
-        .crossJoin(F.broadcast(total))
+        bounds.crossJoin(F.broadcast(probabilities))
         .withColumn("_h", (F.col("_n") - 1).cast("double") * F.col("p"))
-        .withColumn("_lo", F.floor("_h"))
-        .withColumn("_hi", F.ceil("_h"))
+        .withColumn("_lo", F.col("_start") + F.floor("_h"))
+        .withColumn("_hi", F.col("_start") + F.ceil("_h"))
     )
     lo = _covering(placed, targets, "_lo", "_vlo")
     hi = _covering(placed, targets, "_hi", "_vhi")
-    picked = targets.join(lo, "p", "left").join(hi, "p", "left")
-    value = F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * (F.col("_h") - F.col("_lo"))
-    return picked.select("p", value.alias("value"))
+    picked = targets.join(lo, ["_g", "p"], "left").join(hi, ["_g", "p"], "left")
+    fraction = F.col("_h") - F.floor("_h")
+    value = F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * fraction
+    return picked.select(F.col("_g").alias(group), "p", value.alias("value"))
+
+
+def _covering(placed: DataFrame, targets: DataFrame, index: str, name: str) -> DataFrame:
+    """Per (group, p): the distinct value whose positions [cum - c, cum) hold the 0-based ``index``."""
+    holds = (
+        (F.col("_g") == F.col("_tg"))
+        & (F.col("_cum") - F.col("_c") <= F.col(index))
+        & (F.col(index) < F.col("_cum"))
+    )
+    wanted = F.broadcast(targets.select(F.col("_g").alias("_tg"), "p", index))
+    return placed.join(wanted, holds).select(F.col("_tg").alias("_g"), "p", F.col("_v").cast("double").alias(name))
+
+
+def exact_percentiles(df: DataFrame, column: str, probs: Sequence[float]) -> DataFrame:
+    """Exact linear-interpolated percentiles of ``column`` at any cardinality: one row per p
+    with ``p`` and ``value`` (double; null when the column has no non-null value)."""
+    spark = df.sparkSession
+    grouped = exact_percentiles_by(df.withColumn("_all", F.lit(0)), "_all", column, probs)
+    probabilities = spark.createDataFrame([(float(p),) for p in probs], "p double")
+    return probabilities.join(grouped.drop("_all"), "p", "left").select("p", "value")

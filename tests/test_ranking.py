@@ -65,3 +65,18 @@ def test_exact_percentiles_match_numpy(spark):
 def test_exact_percentiles_of_empty_column_are_null(spark):
     df = spark.createDataFrame([(None,), (None,)], "x double")
     assert [r["value"] for r in exact_percentiles(df, "x", [0.5]).collect()] == [None]
+
+
+def test_grouped_percentiles_match_numpy(spark):
+    from cartwheel.operators.ranking import exact_percentiles_by
+
+    rng = random.Random(11)
+    # One group holds most rows (a hot key); another holds a single value.
+    rows = [("hot", float(rng.randint(0, 9))) for _ in range(2000)] + [("small", 3.5)]
+    rows += [("mid", float(rng.randint(0, 100))) for _ in range(99)] + [("mid", None)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    got = {(r["g"], r["p"]): r["value"] for r in exact_percentiles_by(df, "g", "x", [0.25, 0.5, 0.95]).collect()}
+    for g in ("hot", "small", "mid"):
+        values = np.array([x for k, x in rows if k == g and x is not None])
+        for p in (0.25, 0.5, 0.95):
+            assert got[(g, p)] == pytest.approx(float(np.quantile(values, p)), abs=1e-9)
