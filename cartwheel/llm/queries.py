@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.llm import decontamination, packing
+from cartwheel.llm.near_duplicates import near_duplicate_groups
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -40,3 +41,9 @@ def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The near-duplicate group of each document; the smallest id of each group is kept."""
+    groups = near_duplicate_groups(table(spark, source_dir, "documents"))
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
