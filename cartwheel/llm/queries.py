@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm import decontamination, packing
+from cartwheel.llm import boilerplate, decontamination, packing, toxicity
 from cartwheel.llm.near_duplicates import near_duplicate_groups
 
 
@@ -47,3 +47,16 @@ def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """The near-duplicate group of each document; the smallest id of each group is kept."""
     groups = near_duplicate_groups(table(spark, source_dir, "documents"))
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def toxic_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's probabilities of low quality and toxicity, and whether it is toxic."""
+    docs = table(spark, source_dir, "documents").select("doc_id", "text")
+    found = toxicity.flag_toxic(docs, table(spark, source_dir, "labels"))
+    return found.select("doc_id", "low_quality", "toxic_score", "toxic", (~F.col("toxic")).alias("kept"))
+
+
+def documents_without_boilerplate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents after cross-site boilerplate lines have been cut."""
+    cut = boilerplate.remove_shared_lines(table(spark, source_dir, "documents").select("doc_id", "source", "text"))
+    return cut.select("doc_id", "source", "removed_lines", "text")
