@@ -22,6 +22,7 @@ from cartwheel.llm.tokens import word_tokenizer
 
 PIECES = "doc_id long, start long, length long, tokens binary, doc_tokens long, sequence_id long, offset long"
 K1, B = 1.2, 0.75
+TOP = 32  # ranked first; the others only if a window needs them
 
 
 class Bm25Shard:
@@ -29,10 +30,11 @@ class Bm25Shard:
 
     def __init__(self, documents: list[np.ndarray]):
         lengths = np.array([len(d) for d in documents], np.float64)
-        owner = np.repeat(np.arange(len(documents), dtype=np.int64), lengths.astype(np.int64))
-        pairs, tf = np.unique(owner << 32 | np.concatenate(documents).astype(np.int64), return_counts=True)
-        self.terms, owner = (pairs & 0xFFFFFFFF).astype(np.int64), pairs >> 32
-        self.bounds = np.searchsorted(owner, np.arange(len(documents) + 1))
+        terms, counts = zip(*[np.unique(d, return_counts=True) for d in documents])
+        self.terms, tf = np.concatenate(terms), np.concatenate(counts)
+        sizes = np.array([len(t) for t in terms])
+        self.bounds = np.concatenate([[0], np.cumsum(sizes)])
+        owner = np.repeat(np.arange(len(documents)), sizes)
         df = np.bincount(self.terms)
         idf = np.log1p((len(documents) - df + 0.5) / (df + 0.5))
         norm = K1 * (1 - B + B * lengths / max(lengths.mean(), 1))
@@ -42,18 +44,23 @@ class Bm25Shard:
         self.lists = np.concatenate([[0], np.cumsum(df)])
         self.size = len(documents)
 
-    def ranked(self, seed: int, query_terms: int) -> np.ndarray:
-        """All documents, those most like the seed first; the seed's heaviest terms are the query."""
+    def ranked(self, seed: int, query_terms: int, unused: np.ndarray) -> Iterator[int]:
+        """Unused documents, those most like the seed first; the seed's heaviest terms are the query."""
         own = slice(self.bounds[seed], self.bounds[seed + 1])
         terms, weights = self.terms[own], self.weights[own]
         if len(terms) > query_terms:
             terms = terms[np.argpartition(-weights, query_terms)[:query_terms]]
-        if not len(terms):
-            return np.arange(self.size)
         spans = [slice(self.lists[t], self.lists[t + 1]) for t in terms]
         owners = np.concatenate([self.owners[s] for s in spans])
         found = np.bincount(owners, np.concatenate([self.scores[s] for s in spans]), self.size)
-        return np.argsort(-found, kind="stable")
+        open_ones = np.flatnonzero(unused)
+        found = -found[open_ones]
+        if len(found) > TOP:
+            best = np.argpartition(found, TOP)[:TOP]
+            yield from open_ones[best[np.argsort(found[best], kind="stable")]].tolist()
+            found[best] = 1
+            open_ones, found = open_ones[found <= 0], found[found <= 0]
+        yield from open_ones[np.argsort(found, kind="stable")].tolist()
 
 
 def fill(documents: list[np.ndarray], length: int, query_terms: int) -> Iterator[list[tuple[int, int, int]]]:
@@ -74,8 +81,7 @@ def fill(documents: list[np.ndarray], length: int, query_terms: int) -> Iterator
         window, room = [(seed, start, end)], length - (end - start)
         rest = (seed, end) if end < len(documents[seed]) else None
         if room:
-            order = index.ranked(seed, query_terms)
-            for d in order[unused[order]].tolist():
+            for d in index.ranked(seed, query_terms, unused):
                 end = min(len(documents[d]), room)
                 window.append((d, 0, end))
                 unused[d] = False

@@ -3,16 +3,39 @@
 from __future__ import annotations
 
 import string
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
-import numpy as np
 from tokenizers import Tokenizer
 
 PIECE_BYTES = 1 << 20
 MARKS = string.punctuation.encode()
 
 
+class WordIds(dict):
+    """Ids of words as little-endian 32-bit numbers; a word not seen before is encoded when asked for."""
+
+    def __init__(self, path: str, most_words: int):
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = True
+        self.tokenize = self.tokenizer.model.tokenize
+        self.most_words = most_words
+
+    def __missing__(self, word: bytes) -> bytes:
+        if word.isalpha():  # small ASCII letters need neither normalising nor splitting
+            found = [t.id for t in self.tokenize(word.decode())]
+        else:
+            stem = word.rstrip(MARKS)
+            if stem != word and stem[-1:].isalnum():  # marks after a letter or digit stand apart from it
+                return self[stem] + self[word[len(stem) :]]
+            found = self.tokenizer.encode_batch_fast([word.decode()], add_special_tokens=False)[0].ids
+        if len(self) >= self.most_words:
+            self.clear()
+        ids = self[word] = array("I", found).tobytes()
+        return ids
+
+
 class WordTokenizer:
     """Encode texts with a tokenizer that treats blank-separated words independently.
 
@@ -23,47 +46,12 @@ class WordTokenizer:
     """
 
     def __init__(self, path: str, most_words: int = 1_000_000):
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.most_words = most_words
-        self.known: dict[bytes, bytes] = {}
-
-    def learn(self, words: list[bytes]) -> None:
-        """Store the ids of words; marks after a letter or digit are encoded apart from it."""
-        if len(self.known) + 2 * len(words) > self.most_words:
-            self.known.clear()
-        ended = []
-        for word in words:
-            stem = word.rstrip(MARKS)
-            if stem != word and stem[-1:].isalnum():
-                ended.append((word, stem, word[len(stem) :]))
-        whole = set(words).difference(w for w, _, _ in ended)
-        whole.update(part for _, *parts in ended for part in parts if part not in self.known)
-        self.encode_words(list(whole))
-        for word, stem, marks in ended:
-            self.known[word] = self.known[stem] + self.known[marks]
-
-    def encode_words(self, words: list[bytes]) -> None:
-        texts = [w.decode() for w in words]
-        found = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
-        ids = np.array(found.ids, np.uint32)
-        places = np.fromiter((start for start, _ in found.offsets), np.int64, len(ids))
-        starts = np.cumsum([0] + [len(t) + 1 for t in texts])
-        bounds = np.searchsorted(places, starts)
-        data = ids.tobytes()
-        for i, word in enumerate(words):
-            self.known[word] = data[4 * bounds[i] : 4 * bounds[i + 1]]
+        self.known = WordIds(path, most_words)
 
     def encode(self, text: bytes) -> Iterator[bytes]:
         """Ids as little-endian 32-bit numbers, in parts."""
         for part in pieces(text):
-            words = part.lower().split()
-            new = [w for w in set(words) if w not in self.known]
-            if new:
-                self.learn(new)
-                if any(w not in self.known for w in set(words)):  # the store was emptied
-                    self.learn(list(set(words)))
-            yield b"".join(map(self.known.__getitem__, words))
+            yield b"".join(map(self.known.__getitem__, part.lower().split()))
 
 
 def pieces(text: bytes) -> Iterator[bytes]:
