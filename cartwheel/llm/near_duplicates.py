@@ -7,8 +7,9 @@ pair is dropped as soon as the posterior probability that its similarity reaches
 threshold falls below the chosen miss probability.  Survivors are compared on full sets.
 
 A group of copies does not become all its pairs: each bucket first compares its members
-with its smallest id, then neighbours in a shuffled order, and only what is still
-unconnected after that is compared pair by pair.
+with its smallest id.  Where that leaves several components in a bucket, the members outside
+the largest are compared with all others in blocks of bounded size, which return only links
+that join components.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from cartwheel.llm.work import stored
 BANDS, ROWS = 32, 5
 BATCH = 32
 SHINGLE = 5
+BLOCK_ROWS, BLOCK_BYTES = 500, 16 << 20
 SKETCH = "id long, n_shingles long, set_key binary, signature binary"
 
 
@@ -146,6 +148,77 @@ def linked(pairs: DataFrame, heads: DataFrame, texts: DataFrame, similarity: flo
     return stored(read.mapInArrow(similar(similarity), "a long, b long"), "links")
 
 
+def unconnected(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+    """(id, component, area, main): what shares a bucket with another component, for comparison.
+
+    Buckets that overlap form an area.  In each area only the members outside its main
+    component have to be compared with the others.
+    """
+    band, area = Window.partitionBy("band"), Window.partitionBy("area")
+    left = buckets.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    left = left.withColumns({"lowest": F.min("component").over(band), "highest": F.max("component").over(band), "a": F.min("id").over(band)})
+    left = stored(left.where("lowest < highest").select("id", "component", "a").distinct(), "unconnected")
+    areas = components(left.where("a < id").select("a", F.col("id").alias("b"))).withColumnRenamed("component", "area")
+    members = left.select("id", "component").distinct().join(areas, "id")
+    sizes = members.groupBy("area", "component").agg(F.count("*").alias("n"))
+    main = sizes.groupBy("area").agg(F.max_by("component", F.struct("n", "component")).alias("main"))
+    return stored(members.join(main, "area").select("id", "component", "area", (F.col("component") == F.col("main")).alias("main")), "areas")
+
+
+def compare_blocks(members: DataFrame, heads: DataFrame, texts: DataFrame, similarity: float, miss: float) -> DataFrame:
+    """Links between components of an area, found block by block without listing pairs."""
+    full = members.join(heads, "id").join(texts, "id").withColumn("size", F.octet_length("text").cast("long"))
+    block = lambda n, size: F.ceil(F.greatest(n / BLOCK_ROWS, size / BLOCK_BYTES)).cast("long")
+    visits = ~F.col("main")
+    sizes = full.groupBy("area").agg(
+        block(F.count("*"), F.sum("size")).alias("rows"),
+        block(F.count_if(visits), F.coalesce(F.sum(F.when(visits, F.col("size"))), F.lit(0))).alias("columns"),
+    )
+    full = full.join(sizes, "area").withColumn("own", F.xxhash64("id"))
+    spread = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    kept = ["id", "component", "signature", "text", "area"]
+    stay = full.select(*kept, F.lit(False).alias("visitor"), F.pmod("own", "rows").alias("row"), spread("columns").alias("column"))
+    visit = full.where(visits).select(*kept, F.lit(True).alias("visitor"), F.pmod("own", "columns").alias("column"), spread("rows").alias("row"))
+    blocks = stay.unionByName(visit).groupBy("area", "row", "column")
+    return stored(blocks.applyInArrow(links_in_block(similarity, miss), "a long, b long"), "links")
+
+
+def links_in_block(similarity: float, miss: float):
+    """Compare the visitors of a block with those that stay; return links that join components."""
+    share = round(similarity * 10_000)
+
+    def work(block: pa.Table) -> pa.Table:
+        visitor = block["visitor"].to_numpy()
+        ids, group = block["id"].to_numpy(), block["component"].to_numpy().copy()
+        signatures = np.frombuffer(b"".join(block["signature"].to_pylist()), np.uint32).reshape(-1, BANDS * ROWS)
+        sets = shingle_sets(block["text"])
+        stay = np.flatnonzero(~visitor)
+        shingles, places = np.unique(np.concatenate([sets[i] for i in stay] or [sets[0][:0]]), return_inverse=True)
+        sizes = np.array([len(sets[i]) for i in stay], np.int64)
+        first = np.concatenate([[0], np.cumsum(sizes)])
+        found = []
+        for v in np.flatnonzero(visitor):
+            alive = np.flatnonzero(group[stay] != group[v])
+            equal = np.zeros(len(alive), np.int64)
+            for k, least in enumerate(least_matches(similarity, miss)):
+                part = slice(k * BATCH, (k + 1) * BATCH)
+                equal += (signatures[stay[alive], part] == signatures[v, part]).sum(1)
+                alive, equal = alive[equal >= least], equal[equal >= least]
+            if not len(alive):
+                continue
+            present = np.zeros(len(shingles) + 1, np.int64)
+            at = np.searchsorted(shingles, sets[v])
+            present[at[shingles[np.minimum(at, len(shingles) - 1)] == sets[v]]] = 1
+            for r in alive:
+                both = int(present[places[first[r] : first[r + 1]]].sum())
+                if 10_000 * both >= share * (len(sets[v]) + int(sizes[r]) - both) and group[stay[r]] != group[v]:
+                    found.append(sorted((int(ids[v]), int(ids[stay[r]]))))
+                    group[group == group[v]] = group[stay[r]]
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+    return work
+
+
 def near_duplicate_groups(docs: DataFrame, similarity: float = 0.75, miss: float = 1e-6) -> DataFrame:
     """(doc_id, n_shingles, component_id): documents with the smallest id that they reach.
 
@@ -169,21 +242,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.75, miss: float
 
     pairs = buckets.where("id > low").select(F.col("low").alias("a"), F.col("id").alias("b")).distinct()
     links = linked(pairs, heads, texts, similarity, miss)
-    for every_pair in (False, True):
-        groups = components(links)
-        spread = Window.partitionBy("band")
-        left = buckets.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        left = left.withColumn("lowest", F.min("component").over(spread)).withColumn("highest", F.max("component").over(spread))
-        left = left.where("lowest < highest").select("band", "id", "component")
-        if every_pair:
-            other = left.select("band", F.col("id").alias("id2"), F.col("component").alias("component2"))
-            pairs = left.join(other, "band").where("id < id2 and component != component2").select(F.col("id").alias("a"), F.col("id2").alias("b"))
-        else:
-            order = Window.partitionBy("band").orderBy(F.xxhash64("band", "id"), "id")
-            near = left.withColumn("id2", F.lag("id").over(order)).withColumn("component2", F.lag("component").over(order))
-            near = near.where("component != component2")
-            pairs = near.select(F.least("id", "id2").alias("a"), F.greatest("id", "id2").alias("b"))
-        links = links.unionByName(linked(pairs.distinct(), heads, texts, similarity, miss))
+    rest = unconnected(buckets, components(links))
+    links = links.unionByName(compare_blocks(rest, heads, texts, similarity, miss))
     groups = components(links.unionByName(copies.distinct()))
     return (
         sketch.select(F.col("id").alias("doc_id"), "n_shingles")
