@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm import boilerplate, decontamination, packing, toxicity
+from cartwheel.llm import boilerplate, decontamination, packing, toxicity, warc
 from cartwheel.llm.near_duplicates import near_duplicate_groups
 
 
@@ -60,3 +60,10 @@ def documents_without_boilerplate(spark: SparkSession, source_dir: str) -> DataF
     """Documents after cross-site boilerplate lines have been cut."""
     cut = boilerplate.remove_shared_lines(table(spark, source_dir, "documents").select("doc_id", "source", "text"))
     return cut.select("doc_id", "source", "removed_lines", "text")
+
+
+def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What web archives say of each page after writing all pages and reading them back."""
+    path = warc.archive_folder(spark)
+    warc.write_archives(table(spark, source_dir, "pages"), path)
+    return warc.read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
