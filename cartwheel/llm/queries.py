@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm import boilerplate, decontamination, packing, toxicity, warc
+from cartwheel.llm import boilerplate, decontamination, packing, quality, toxicity, warc
 from cartwheel.llm.near_duplicates import near_duplicate_groups
 
 
@@ -67,3 +67,9 @@ def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     path = warc.archive_folder(spark)
     warc.write_archives(table(spark, source_dir, "pages"), path)
     return warc.read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Text statistics of each document, the fixed rules' verdict and the outlier test's."""
+    judged = quality.judge_quality(table(spark, source_dir, "documents"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance")
