@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm import boilerplate, decontamination, packing, quality, toxicity, warc
+from cartwheel.llm import boilerplate, decontamination, packing, quality, sanitising, toxicity, warc
 from cartwheel.llm.near_duplicates import near_duplicate_groups
 
 
@@ -73,3 +73,16 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Text statistics of each document, the fixed rules' verdict and the outlier test's."""
     judged = quality.judge_quality(table(spark, source_dir, "documents"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance")
+
+
+def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Personal data in each document: counts by kind, and where the spans lie."""
+    found = sanitising.find_personal_data(table(spark, source_dir, "documents"))
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    return found.select(
+        "doc_id",
+        *[count(kind) for kind in sanitising.PATTERNS],
+        F.sha2(listed("base").cast("binary"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
