@@ -167,7 +167,7 @@ def read_archives(spark: SparkSession, path: str, range_bytes: int = 32 << 20) -
     files = spark.read.format("binaryFile").load(path).select("path", "length").where("length > 0")
     starts = F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(range_bytes).cast("long"))
     ranges = files.select("path", "length", F.explode(starts).alias("start"))
-    ranges = ranges.repartition(F.col("path"), F.col("start"))
+    ranges = ranges.repartition(max(1, ranges.count()))  # one task for each range
 
     def work(batches):
         for batch in batches:
