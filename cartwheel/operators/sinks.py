@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -16,27 +14,6 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def replace_partitions(df: DataFrame, path: str, schema: StructType, by: Sequence[str]) -> None:
-    """Write ``df`` into the table at ``path``, replacing only the partitions it holds.
-
-    Partition values not present in ``df`` keep their rows, so a rerun for the same
-    snapshot date leaves the table unchanged and other dates untouched.  Old files of
-    a replaced partition are dropped only when the new ones are committed.
-    """
-    (
-        conform(df, schema)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*by)
-        .parquet(path)
-    )
-
-
-def replace_table(df: DataFrame, path: str, schema: StructType) -> None:
-    """Write ``df`` as the whole content of the table at ``path`` (full refresh)."""
-    conform(df, schema).write.mode("overwrite").parquet(path)
-
-
 def read_mart(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a mart with its declared schema, columns in schema order."""
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())

@@ -15,13 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cartwheel.operators.sinks import (
-    partition_values,
-    read_mart,
-    replace_partitions,
-    replace_table,
-    require_rows,
-)
+from cartwheel.operators.sinks import require_rows
+from cartwheel.operators.versions import newest_by_value, read_newest, read_values, write_version
 from cartwheel.plans import churn, cohort, monthly, rfm
 from cartwheel.sources.ingest import ingest_raw_bundle
 from cartwheel.sources.tables import RetailSource, table_exists
@@ -55,20 +50,27 @@ class MartStore:
         return table_exists(self.spark, self.path(table))
 
     def read(self, table: str) -> DataFrame:
-        return read_mart(self.spark, self.path(table), MARTS[table])
+        """The table's current rows: of each snapshot date the newest version, or the newest of all."""
+        if "snapshot_date" not in MARTS[table].fieldNames():
+            return read_newest(self.spark, self.path(table), MARTS[table])
+        days = newest_by_value(self.spark, self.path(table), "snapshot_date")
+        return read_values(self.spark, MARTS[table], "snapshot_date", days)
 
     def replace_snapshot(self, df: DataFrame, table: str) -> None:
-        replace_partitions(df, self.path(table), MARTS[table], ["snapshot_date"])
+        """Store new versions of the snapshot dates that the rows hold; others keep theirs."""
+        write_version(df, self.path(table), MARTS[table], "snapshot_date")
 
     def replace(self, df: DataFrame, table: str) -> None:
-        replace_table(df, self.path(table), MARTS[table])
+        write_version(df, self.path(table), MARTS[table])
 
     def snapshot(self, table: str, day: dt.date) -> DataFrame:
-        return self.read(table).where(F.col("snapshot_date") == F.lit(day))
+        """The newest version of one snapshot date."""
+        days = newest_by_value(self.spark, self.path(table), "snapshot_date")
+        return read_values(self.spark, MARTS[table], "snapshot_date", {d: v for d, v in days.items() if d == str(day)})
 
     def latest_day(self, table: str) -> dt.date:
         """Greatest snapshot date of a snapshot table, from its partition folders."""
-        days = partition_values(self.spark, self.path(table), "snapshot_date")
+        days = newest_by_value(self.spark, self.path(table), "snapshot_date")
         if not days:
             raise ValueError(f"{table}: table is empty")
         return dt.date.fromisoformat(max(days))
@@ -136,10 +138,10 @@ def build_review_monthly(source: RetailSource, store: MartStore) -> DataFrame:
 def build_churn_ml_dataset(
     source: RetailSource, store: MartStore, day: dt.date = churn.TRAINING_CUTOFF
 ) -> DataFrame:
-    """Training rows at cutoff ``day``; replaces that snapshot date."""
+    """Training rows at cutoff ``day``; fails when there are none; replaces that snapshot date."""
     rows = churn.churn_ml_dataset(source.orders(), source.customers(), source.items(), source.reviews(), day)
     store.replace_snapshot(rows, "customer_churn_ml_dataset")
-    return store.snapshot("customer_churn_ml_dataset", day)
+    return require_rows(store.snapshot("customer_churn_ml_dataset", day), f"churn training rows at {day}")
 
 
 def build_churn_features_snapshot(
@@ -147,9 +149,8 @@ def build_churn_features_snapshot(
 ) -> DataFrame:
     """Scoring rows at ``day``; fails when nobody has history; replaces that snapshot date."""
     rows = churn.churn_features_snapshot(source.orders(), source.customers(), source.items(), source.reviews(), day)
-    require_rows(rows, f"churn features at {day}: no person has history")
     store.replace_snapshot(rows, "customer_churn_features_snapshot")
-    return store.snapshot("customer_churn_features_snapshot", day)
+    return require_rows(store.snapshot("customer_churn_features_snapshot", day), f"churn features at {day}: no person has history")
 
 
 # Steps of the full refresh in dependency order.

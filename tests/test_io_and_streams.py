@@ -8,7 +8,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from cartwheel.operators.sinks import append_partition, read_mart, replace_partitions
+from cartwheel.operators.sinks import append_partition, read_mart
+from cartwheel.operators.versions import newest_by_value, read_newest, read_values, write_version
 from cartwheel.plans import modeling, rfm, uploads
 from cartwheel.plans.marts import MartStore, build_rfm_snapshot
 from cartwheel.sources.ingest import ingest_raw_bundle, typed_orders
@@ -76,15 +77,27 @@ def test_append_refuses_a_present_partition(spark):
     assert read_mart(spark, path, schema).count() == 2
 
 
-def test_replace_partitions_is_idempotent(spark):
+def test_versions_replace_only_their_dates(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="snap-"), "t")
     schema = spark.createDataFrame([], "k int, snapshot_date date").schema
     a = spark.createDataFrame([(1, dt.date(2018, 1, 1)), (2, dt.date(2018, 1, 1))], schema)
     b = spark.createDataFrame([(3, dt.date(2018, 2, 1))], schema)
-    replace_partitions(a, path, schema, ["snapshot_date"])
-    replace_partitions(b, path, schema, ["snapshot_date"])
-    replace_partitions(a, path, schema, ["snapshot_date"])
-    assert sorted(r["k"] for r in read_mart(spark, path, schema).collect()) == [1, 2, 3]
+    for rows in (a, b, a):
+        write_version(rows, path, schema, "snapshot_date")
+    current = newest_by_value(spark, path, "snapshot_date")
+    assert sorted(r["k"] for r in read_values(spark, schema, "snapshot_date", current).collect()) == [1, 2, 3]
+
+
+def test_held_result_survives_rebuild_and_failed_build(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="versions-"), "t")
+    schema = spark.createDataFrame([], "k int").schema
+    write_version(spark.createDataFrame([(1,)], schema), path, schema)
+    held = read_newest(spark, path, schema)
+    write_version(spark.createDataFrame([(2,)], schema), path, schema)
+    assert [r["k"] for r in held.collect()] == [1]
+    with pytest.raises(Exception, match="made to fail"):
+        write_version(spark.range(1).select(F.raise_error(F.lit("made to fail")).cast("int").alias("k")), path, schema)
+    assert [r["k"] for r in read_newest(spark, path, schema).collect()] == [2]
 
 
 def test_upload_validation_names_missing_columns(spark):
