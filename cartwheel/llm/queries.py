@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm import boilerplate, decontamination, packing, quality, sanitising, toxicity, warc
+from cartwheel.llm import boilerplate, decontamination, language_model, packing, quality, sanitising, toxicity, warc
 from cartwheel.llm.near_duplicates import near_duplicate_groups
 
 
@@ -86,3 +86,9 @@ def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sha2(listed("base").cast("binary"), 256).alias("base_sha256"),
         listed("spans").alias("spans"),
     )
+
+
+def text_probabilities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each text's log-probability under a model of six sevenths of the documents."""
+    number = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")
+    return language_model.score_texts(table(spark, source_dir, "documents"), F.crc32(number) % 7 == 2)
