@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm import boilerplate, decontamination, language_model, packing, quality, sanitising, toxicity, warc
+from cartwheel.llm import boilerplate, decontamination, language_model, packing, quality, repeated_passages, sanitising, toxicity, warc
 from cartwheel.llm.near_duplicates import near_duplicate_groups
 
 
@@ -92,3 +92,12 @@ def text_probabilities(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each text's log-probability under a model of six sevenths of the documents."""
     number = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")
     return language_model.score_texts(table(spark, source_dir, "documents"), F.crc32(number) % 7 == 2)
+
+
+def texts_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What stays of each text once passages of earlier documents are cut."""
+    cut = repeated_passages.remove_repeated_passages(table(spark, source_dir, "documents"))
+    removed = F.aggregate(F.arrays_zip("starts", "ends"), F.lit(0).cast("long"), lambda n, s: n + s["ends"] - s["starts"])
+    return cut.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("starts").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
