@@ -3,9 +3,9 @@
 Every window of `WINDOW` bytes has an anchor, the run of `ANCHOR` bytes in it with the smallest
 hash, so equal windows have equal anchors wherever they stand.  Neighbouring windows with one
 anchor form a segment.  Chunks of documents send hashes of their segments to the tasks that own
-the anchors, which tell them which segments an earlier document has whole.  Where segments of
-one anchor differ, as at the edges of a shared passage, the strings themselves follow: each
-chunk's strings are a shard with a Burrows-Wheeler transform of its own, the owner merges the
+the anchors, which tell them which segments an earlier document has whole.  Where different
+segments agree on one side of their anchor, as at the edges of a shared passage, the strings
+themselves follow: each chunk's strings are a shard with a Burrows-Wheeler transform of its own, the owner merges the
 transforms, and intervals of equal windows show which of them came earlier.
 """
 
@@ -23,10 +23,12 @@ from cartwheel.llm.transforms import repeated
 from cartwheel.llm.work import text_bytes
 
 WINDOW, ANCHOR = 50, 24
+SIDE = (WINDOW - ANCHOR) // 2  # a shared window goes that far beyond the anchor on one side at least
+FINER = 8  # strings are compared in so many groups for each part
 PLACE_BITS = 24
 NO_ID = np.iinfo(np.int64).max
 KNOWN, OPEN = 1, 2  # a segment is in an earlier document, or may be so in part
-ASKED = "chunk long, part long, anchors binary, hashes binary, docs binary"
+ASKED = "chunk long, part long, before binary, after binary, hashes binary, docs binary"
 TOLD = "chunk long, part long, states binary"
 STRINGS = "chunk long, part long, strings binary, sizes binary, docs binary"
 RESULT = "doc_id long, n_bytes long, starts array<long>, ends array<long>, kept binary"
@@ -39,7 +41,7 @@ class Segments:
         self.offsets, self.data = text_buffer(table["text"])
         self.ids = table["doc_id"].to_numpy()
         found = [self.scan(a, b) for a, b in slices(self.offsets)]
-        first, last, self.anchor, self.hash = (np.concatenate(c) for c in zip(*found))
+        first, last, self.anchor, self.hash, self.before, self.after = (np.concatenate(c) for c in zip(*found))
         self.first, self.end = first, last + WINDOW
         self.doc = self.ids[np.searchsorted(self.offsets, first, "right") - 1]
         order = np.lexsort((self.doc, self.hash))
@@ -50,12 +52,16 @@ class Segments:
         self.of[order] = np.cumsum(new) - 1
 
     def scan(self, a: int, b: int) -> tuple[np.ndarray, ...]:
-        """First and last window, anchor's hash and string's hash of each segment of documents a to b."""
+        """First and last window of each segment of documents a to b, and hashes.
+
+        They are those of the anchor, of the string, and of the anchor with SIDE bytes before and
+        after it; where the string has fewer, its own hash stands for them.
+        """
         base = self.offsets[a]
         part = self.data[base : self.offsets[b]]
         n = len(part)
         if n < WINDOW:
-            return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+            return *[np.zeros(0, np.int64)] * 2, *[np.zeros(0, np.uint64)] * 4
         power, inverse = powers(n + 1)
         sums = np.zeros(n + 1, np.uint64)
         np.cumsum((part.astype(np.uint64) + np.uint64(1)) * power[:-1], out=sums[1:])
@@ -68,13 +74,18 @@ class Segments:
             inner[max(0, end - WINDOW + 1) : end] = False
         windows = np.flatnonzero(inner[: n - WINDOW + 1])
         if not len(windows):
-            return windows, windows, grams[:0], grams[:0]
+            return windows, windows, *[grams[:0]] * 4
         own = anchors[windows]
         cuts = np.flatnonzero(own[1:] != own[:-1]) + 1
         first, last = windows[np.concatenate([[0], cuts])], windows[np.concatenate([cuts - 1, [len(windows) - 1]])]
         size = (last - first).astype(np.uint64)
         whole = mix((sums[last + WINDOW] - sums[first]) * inverse[first] + size)
-        return first + base, last + base, grams[own[np.concatenate([[0], cuts])]], whole
+        at = own[np.concatenate([[0], cuts])]
+        part_hash = lambda i, j: mix((sums[j] - sums[i]) * inverse[i])
+        left, right = np.maximum(at - SIDE, first), np.minimum(at + ANCHOR + SIDE, last + WINDOW)
+        before = np.where(left == at - SIDE, part_hash(left, at + ANCHOR), whole)
+        after = np.where(right == at + ANCHOR + SIDE, part_hash(at, right), whole)
+        return first + base, last + base, grams[at], whole, before, after
 
     def parts(self, parts: int, rows: np.ndarray):
         """(part, those of the rows of `distinct` whose anchors it owns), by document."""
@@ -93,7 +104,7 @@ class Segments:
 
     def strings(self, parts: int, states: np.ndarray):
         """(part, rows of `distinct`, strings) of open segments, in byte order of the strings."""
-        for p, rows in self.parts(parts, np.flatnonzero(states == OPEN)):
+        for p, rows in self.parts(parts * FINER, np.flatnonzero(states == OPEN)):
             found = [self.data[self.first[i] : self.end[i]].tobytes() for i in self.distinct[rows]]
             order = sorted(range(len(found)), key=found.__getitem__)
             yield p, rows[order], [found[i] for i in order]
@@ -105,27 +116,28 @@ def ask_segments(parts: int):
         rows = []
         for p, places in own.parts(parts, np.arange(len(own.distinct))):
             at = own.distinct[places]
-            rows.append((chunk, p, (own.anchor[at] >> np.uint64(32)).astype(np.uint32).tobytes(), own.hash[at].tobytes(), own.doc[at].tobytes()))
+            sides = [(h[at] >> np.uint64(32)).astype(np.uint32).tobytes() for h in (own.before, own.after)]
+            rows.append((chunk, p, *sides, own.hash[at].tobytes(), own.doc[at].tobytes()))
         return as_table(rows, ASKED)
 
     return work
 
 
 def tell_states(table: pa.Table) -> pa.Table:
-    """For each segment asked for, whether an earlier document has it or other strings of its anchor."""
+    """For each segment asked for, whether an earlier document has it or others share a side of it."""
     read = lambda name, kind: [np.frombuffer(b, kind) for b in table[name].to_pylist()]
     hashes, docs = read("hashes", np.uint64), np.concatenate(read("docs", np.int64))
-    anchors = np.concatenate(read("anchors", np.uint32))
     _, one, string = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
     earliest = np.full(len(one), NO_ID)
     np.minimum.at(earliest, string, docs)
-    groups, group = np.unique(anchors, return_inverse=True)
-    low, high = np.full(len(groups), NO_ID), np.full(len(groups), np.iinfo(np.int64).min)
-    np.minimum.at(low, group[one], earliest)
-    np.maximum.at(high, group[one], earliest)
-    states = np.where(docs > earliest[string], KNOWN, np.where(low[group] < docs, OPEN, 0))
-    # The earliest document of an anchor has nothing to learn, but others have to compare with it.
-    states = np.where((states == 0) & (high[group] > low[group]), OPEN, states).astype(np.uint8)
+    shared = np.zeros(len(one), bool)
+    for side in ("before", "after"):
+        groups, group = np.unique(np.concatenate(read(side, np.uint32))[one], return_inverse=True)
+        low, high = np.full(len(groups), NO_ID), np.full(len(groups), np.iinfo(np.int64).min)
+        np.minimum.at(low, group, earliest)
+        np.maximum.at(high, group, earliest)
+        shared |= (low < high)[group]
+    states = np.where(docs > earliest[string], KNOWN, np.where(shared[string], OPEN, 0)).astype(np.uint8)
     cuts = np.cumsum([len(h) for h in hashes])[:-1]
     return as_table([(c, p, s.tobytes()) for c, p, s in zip(table["chunk"].to_pylist(), table["part"].to_pylist(), np.split(states, cuts))], TOLD)
 
@@ -218,5 +230,6 @@ def remove_repeated_passages(docs: DataFrame, chunk_bytes: int = 24 << 20) -> Da
     dealt = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(int(NO_ID))).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), chunk)
     states = dealt.groupBy("chunk").applyInArrow(ask_segments(parts), ASKED).groupBy("part").applyInArrow(tell_states, TOLD)
     strings = dealt.groupBy("chunk").cogroup(states.groupBy("chunk")).applyInArrow(ask_strings(parts), STRINGS)
+    strings = strings.repartition(parts * FINER, "part")  # little data, but much work: no joining of partitions
     windows = strings.groupBy("part").applyInArrow(tell_windows(parts), TOLD)
     return dealt.groupBy("chunk").cogroup(states.unionByName(windows).groupBy("chunk")).applyInArrow(cut_documents(parts), RESULT)
