@@ -218,7 +218,7 @@ def cut_documents(parts: int):
     return work
 
 
-def remove_repeated_passages(docs: DataFrame, chunk_bytes: int = 24 << 20) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, chunk_bytes: int = 16 << 20) -> DataFrame:
     """Texts without the bytes covered by a 50-byte string that starts in an earlier document too.
 
     Earlier means a smaller doc_id; rows without an id come last, rows with one id spare each

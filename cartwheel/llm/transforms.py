@@ -28,7 +28,7 @@ class Transform:
 
 
 def transform(data: np.ndarray, lengths: np.ndarray) -> Transform:
-    """Transform of distinct strings given in byte order and joined without separators.
+    """Transform of distinct strings of UTF-8 text, given in byte order and joined without separators.
 
     Strings end in a letter below all others.  Suffixes that agree up to their end are ordered
     by the string that follows, the first string following the last.
@@ -62,7 +62,7 @@ def transform(data: np.ndarray, lengths: np.ndarray) -> Transform:
     order = np.empty(total, np.int64)
     order[suffixes] = np.arange(total)
     before = (suffixes - 1) % total
-    return Transform(suffixes, text[before].astype(np.uint16), order[before])
+    return Transform(suffixes, text[before].astype(np.uint8), order[before].astype(np.int32))
 
 
 def repeated(sets: list[tuple[np.ndarray, np.ndarray]], length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -75,17 +75,17 @@ def repeated(sets: list[tuple[np.ndarray, np.ndarray]], length: int) -> tuple[np
     merged = [transform(*s) for s in sets]
     offsets = np.cumsum([0] + [len(t.suffixes) for t in merged])
     letters = np.concatenate([t.letters for t in merged])
-    step = np.concatenate([t.step + o for t, o in zip(merged, offsets)])
+    step = np.concatenate([t.step + np.int32(o) for t, o in zip(merged, offsets)])
     place = np.concatenate([t.suffixes + o for t, o in zip(merged, offsets)])
-    current, interval = np.arange(offsets[-1]), np.zeros(offsets[-1], np.int64)
+    current, interval = np.arange(offsets[-1], dtype=np.int32), np.zeros(offsets[-1], np.int32)
     for _ in range(length):
         own = letters[current]
         dealt = np.argsort(own, kind="stable")
         own, interval = own[dealt], interval[dealt]
         current = step[current[dealt]]
-        starts = np.zeros(len(own), np.int64)
+        starts = np.zeros(len(own), bool)
         starts[1:] = (own[1:] != own[:-1]) | (interval[1:] != interval[:-1])
-        interval = np.cumsum(starts)
+        interval = np.cumsum(starts, dtype=np.int32)
     found = np.empty(offsets[-1], np.int64)
     found[place[current]] = interval
     return found, offsets
