@@ -8,10 +8,8 @@ from pyspark.sql import functions as F
 from cartwheel.functions.columns import month_start
 from cartwheel.plans.orders import delivered_orders
 
-# HyperLogLog++ relative standard deviation for the monthly distinct persons.
-DISTINCT_RSD = 0.01
-# Months whose estimate is below this are recounted exactly (cheap: they are small).
-EXACT_BELOW = 1000
+# Binary logarithm of the values a sketch keeps: exact below that many, about 1 % off beyond.
+SKETCH_LOG_SIZE = 14
 QUANTILE_PROBS = (0.25, 0.5, 0.75, 0.95)
 # percentile_approx accuracy: rank error at most 1 / accuracy of n.
 QUANTILE_ACCURACY = 10000
@@ -20,25 +18,14 @@ QUANTILE_ACCURACY = 10000
 def approx_monthly_active_persons(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Estimated distinct persons with a delivered order per purchase month.
 
-    One HyperLogLog++ sketch per month (merged map-side, so a month costs a fixed
-    few kilobytes however many orders it has).  Small months, where a relative
-    error is most visible, are recounted exactly; only their rows take part.
+    One theta sketch per month, merged before the shuffle, so a month costs a bounded
+    number of bytes however many orders it has.  Small months are exact by nature.
     """
     monthly = delivered_orders(orders, customers).select(
         month_start(F.col("purchase_ts")).alias("order_month"), "customer_unique_id"
     )
-    estimates = monthly.groupBy("order_month").agg(
-        F.approx_count_distinct("customer_unique_id", DISTINCT_RSD).alias("estimate")
-    )
-    small = estimates.where(F.col("estimate") < EXACT_BELOW).select("order_month")
-    exact = (
-        monthly.join(F.broadcast(small), "order_month", "left_semi")
-        .groupBy("order_month")
-        .agg(F.count_distinct("customer_unique_id").alias("exact"))
-    )
-    return estimates.join(exact, "order_month", "left").select(
-        "order_month", F.coalesce("exact", "estimate").alias("persons")
-    )
+    sketch = F.theta_sketch_agg("customer_unique_id", SKETCH_LOG_SIZE)
+    return monthly.groupBy("order_month").agg(F.theta_sketch_estimate(sketch).alias("persons"))
 
 
 def approx_quantiles(df: DataFrame, column: str, probs=QUANTILE_PROBS) -> DataFrame:
