@@ -90,7 +90,7 @@ class Segments:
     def parts(self, parts: int, rows: np.ndarray):
         """(part, those of the rows of `distinct` whose anchors it owns), by document."""
         own = (self.anchor[self.distinct[rows]] % np.uint64(parts)).astype(np.int64)
-        order = np.lexsort((rows, self.doc[self.distinct[rows]], own))
+        order = np.lexsort((self.doc[self.distinct[rows]], own))  # stable, and rows ascend
         bounds = np.searchsorted(own[order], np.arange(parts + 1))
         for p in range(parts):
             if bounds[p] < bounds[p + 1]:
