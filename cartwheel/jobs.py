@@ -9,6 +9,7 @@ progress, models) goes under :func:`cartwheel.session.state_root`.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.ml import Pipeline
 from pyspark.ml.functions import vector_to_array
@@ -430,59 +431,46 @@ def run_run_band_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_batch_score_upload(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score every uploaded line, export the scored lines per upload and log them as upload runs."""
-    source, store = context(spark, source_dir)
-    requests = source.score_requests()
-    scored = uploads.score_upload(requests)
-    uploads.export_scored_csv(scored, store.path("scored_uploads"))
+    _, store = context(spark, source_dir)
+    scored = uploads.score_upload(uploads.read_uploads(spark, source_dir))
+    uploads.export_scored_csv(scored, store.path(f"scored_uploads/{uuid.uuid4().hex}"))
     uploads.log_upload_runs(scored, store.path("customer_churn_predictions_log"))
     return scored.select("upload_id", "customer_unique_id", "reorder_proba_90d", "risk_bucket")
 
 
 def run_export_scored_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write scored lines per upload as CSV with header and return what reads back."""
-    source, store = context(spark, source_dir)
-    scored = uploads.score_upload(source.score_requests())
-    out = store.path("scored_uploads")
+    _, store = context(spark, source_dir)
+    scored = uploads.score_upload(uploads.read_uploads(spark, source_dir))
+    out = store.path(f"scored_uploads/{uuid.uuid4().hex}")
     uploads.export_scored_csv(scored, out)
     back = uploads.read_exported_csv(spark, out, scored.schema)
     return back.select("upload_id", "customer_unique_id", "reorder_proba_90d", "risk_bucket")
 
 
-def first_upload(requests: DataFrame) -> tuple[str, dt.datetime] | None:
-    """The earliest upload (by upload time, then id) and its upload time."""
-    row = (
-        requests.groupBy("upload_id")
-        .agg(F.max("uploaded_at").alias("t"))
-        .orderBy(F.col("t").asc(), F.col("upload_id").asc())
-        .first()
-    )
-    return None if row is None else (row["upload_id"], row["t"])
-
-
-def run_append_prediction_log(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Append the earliest upload's scored lines to the prediction log, run time = its upload time.
+def run_append_prediction_log(
+    spark: SparkSession, source_dir: str, upload_id: str | None = None, run_time: dt.datetime | None = None
+) -> DataFrame:
+    """Append every upload's scored lines to the prediction log and return the log's rows of these runs.
 
-    A second call finds the run already logged: the append is refused and the
-    logged rows are returned unchanged.
+    Uploads already logged add no rows.  With an upload and a run time, only that run is appended
+    and returned; it is refused if the log has its run id.
     """
-    source, store = context(spark, source_dir)
-    requests = source.score_requests()
-    chosen = first_upload(requests)
-    if chosen is None:
-        raise ValueError("no upload to log")
-    upload_id, run_time = chosen
-    lines = uploads.score_upload(requests.where(F.col("upload_id") == F.lit(upload_id)))
+    if (upload_id is None) != (run_time is None):
+        raise ValueError("give both an upload and its run time, or neither")
+    _, store = context(spark, source_dir)
+    lines = uploads.score_upload(uploads.read_uploads(spark, source_dir))
     log_path = store.path("customer_churn_predictions_log")
-    run_id = scorelog.make_run_id(uploads.UPLOAD_SOURCE, uploads.UPLOAD_MODEL, run_time)
-    try:
-        uploads.log_upload_run(lines, log_path, run_time)
-    except ValueError:
-        pass  # already logged by an earlier call: the log keeps the first append
-    log = spark.read.schema(PREDICTION_LOG_SCHEMA).parquet(log_path).where(F.col("run_id") == F.lit(run_id))
-    return log.select(
-        "run_id", "source", "snapshot_date", "model_name", "threshold", "customer_unique_id",
-        "reorder_proba_90d", "risk_bucket", "scored_at",
-    )
+    if upload_id is not None:
+        run_id = uploads.log_upload_run(lines.where(F.col("upload_id") == upload_id), log_path, run_time)
+        runs = spark.createDataFrame([(run_id,)], "run_id string")
+    else:
+        uploads.log_upload_runs(lines, log_path)
+        here = lines.select(F.col("upload_id").alias("here")).distinct()
+        runs = uploads.upload_runs(spark, log_path)
+        runs = runs.join(here, F.col("upload_id").eqNullSafe(F.col("here")), "left_semi").select("run_id")
+    log = spark.read.schema(PREDICTION_LOG_SCHEMA).parquet(log_path)
+    return log.join(runs, "run_id", "left_semi").select(*PREDICTION_LOG_SCHEMA.fieldNames())
 
 
 # ---------------------------------------------------------------- approximate summaries and geography
