@@ -514,7 +514,9 @@ def run_requests_stream_scoring(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def model_dir(spark: SparkSession, source_dir: str) -> str:
-    return state_dir(spark, source_dir, "models")
+    """Folder of the models trained on the current training snapshot; changed data get another one."""
+    identity = modeling.rows_identity(training_rows(spark, source_dir))
+    return f"{state_dir(spark, source_dir, 'models')}/{identity}"
 
 
 def _split_training(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
