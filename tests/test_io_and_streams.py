@@ -134,6 +134,13 @@ def test_streams_resume_after_restart(spark, sf0001):
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
 
 
+def test_stream_without_delivered_orders_gives_no_rows(spark, sf0001):
+    landing = tempfile.mkdtemp(prefix="landing-")
+    orders = read_table(spark, sf0001, "shop_orders").where("order_status = 'canceled'")
+    orders.write.parquet(os.path.join(landing, "shop_orders.parquet"))
+    assert monitors.orders_stream_delivery_monthly(spark, landing, tempfile.mkdtemp(prefix="stream-state-")).collect() == []
+
+
 def test_stratified_split_keeps_label_shares(spark):
     rows = [(f"p{i}", 1 if i % 10 == 0 else 0) for i in range(1000)]
     df = spark.createDataFrame(rows, "customer_unique_id string, will_reorder_90d int")
