@@ -130,7 +130,7 @@ def core_distances(rows: DataFrame, core: float, steps: int) -> DataFrame:
     return rows
 
 
-def judge_quality(docs: DataFrame, core: float = 0.75, steps: int = 4, confidence: float = 0.99999) -> DataFrame:
+def judge_quality(docs: DataFrame, core: float = 0.75, steps: int = 4, confidence: float = 0.999) -> DataFrame:
     """Statistics of each document and whether it is kept.
 
     base_failed: fewer than 10 words, or over a fifth of them in repeated windows.  Others are

@@ -35,5 +35,16 @@ def test_outliers(documents):
     assert sum(got[i].kept for i in range(600)) >= 598
 
 
+def test_moderate_outliers(documents):
+    """Made-up tables with a bar after each word are junk too, though less far off than texts of symbols."""
+    rng = random.Random(7)
+    some = lambda n, end="": " ".join("x" * rng.randrange(2, 9) + str(rng.randrange(999)) + end for _ in range(n))
+    rows = [(i, some(rng.randrange(30, 400)), "en", "s1", 1) for i in range(300)]
+    rows += [(i, some(200, "|"), "en", "s1", 1) for i in range(900, 910)]
+    got = {r.doc_id: r for r in judge_quality(documents(rows)).collect()}
+    assert not any(got[i].kept or got[i].base_failed for i in range(900, 910))
+    assert sum(got[i].kept for i in range(300)) >= 299
+
+
 def test_empty_table(documents):
     assert judge_quality(documents([])).count() == 0
