@@ -1,9 +1,9 @@
 """Find personal data and the words that give it away, by DataFrame functions only.
 
 Fixed patterns find addresses and numbers.  Each value found is a protected entity.  Corpus
-co-occurrence then tells how much a nearby word discloses of it: the pointwise mutual
-information of word and entity, as a share of the entity's own information.  Words beyond
-the disclosure threshold are spans too; sanitising puts a general label in place of each.
+co-occurrence then tells how much a word discloses of it: the pointwise mutual information
+of word and entity, as a share of the entity's own information.  Words beyond the disclosure
+threshold are spans wherever they occur; sanitising puts a general label in place of each.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
+NEIGHBOURS = 4  # words on each side that tell one passage with a word from another
 SPAN = "array<struct<kind:string,start:int,end:int,value:string>>"
 
 
@@ -62,45 +63,74 @@ def base_spans(docs: DataFrame) -> DataFrame:
     return docs.withColumn("base", F.concat(*parts))
 
 
-def disclosing_words(found: DataFrame, docs: DataFrame, reach: int, threshold: float, support: int) -> DataFrame:
-    """(row, kind, start, end, value): words near personal data that give it away."""
-    near = found.where(F.size("base") > 0).select("row", "text", "base", F.explode("base").alias("entity"))
-    left = F.greatest(F.col("entity.start") + 1 - reach, F.lit(0))  # in the text with a blank before and after it
-    around = F.concat(F.lit(" "), "text", F.lit(" ")).substr(left + 1, F.col("entity.end") + 1 - left + reach)
-    near = near.select("row", "base", F.col("entity.value").alias("entity"), left.alias("left"), around.alias("around"))
-    words = near.withColumn("context", F.xxhash64("around")).withColumn("word", F.explode(matches(F.col("around"), r"(?<=\s)\S+(?=\s)")))
-    place = lambda side: (F.col("left") + F.col(f"word.{side}") - 1).alias(side)
-    words = words.select("row", "base", "entity", "context", F.col("word.value").alias("value"), place("start"), place("end"))
-    words = words.where(~F.exists("base", lambda b: (b["start"] < F.col("end")) & (F.col("start") < b["end"]))).drop("base")
-    words = words.withColumn("term", F.lower("value"))
-
-    rows = docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"\s+"))).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
-    pairs = words.groupBy("entity", "term").agg(F.count_distinct("row").alias("with_both"), F.count_distinct("context").alias("contexts"))
+def document_terms(found: DataFrame) -> DataFrame:
+    """(row, term): each word of each document once, in small letters."""
+    terms = found.select("row", F.explode(F.array_distinct(F.split(F.lower("text"), r"\s+"))).alias("term"))
+    return terms.where("term != ''")
+
+
+def disclosing_terms(found: DataFrame, reach: int, threshold: float, support: int) -> DataFrame:
+    """(term): words whose presence anywhere in a document gives away personal data."""
+    near = found.where(F.size("base") > 0).select("row", "text", F.explode("base").alias("entity"))
+    left = F.greatest(F.col("entity.start") - reach, F.lit(0))
+    around = F.col("text").substr(left + 1, F.col("entity.end") - left + reach)
+    near = near.select("row", F.col("entity.value").alias("entity"), F.xxhash64(around).alias("context")).distinct()
+    counts = near.groupBy("entity").agg(F.count_distinct("row").alias("with_entity"), F.count_distinct("context").alias("contexts"))
+    entities = stored(counts.where(F.col("contexts") >= support).drop("contexts"), "entities")
+    # `support` contexts of a row are as many as the decision needs.
+    few = lambda c: F.slice(F.collect_set(c), 1, support)
+    near = near.join(entities.select("entity"), "entity", "left_semi").groupBy("row", "entity").agg(few("context").alias("contexts"))
+    near = stored(near, "entity_contexts")
+
+    texts = found.join(near.select("row").distinct(), "row", "left_semi").select("row", F.split(F.lower("text"), r"\s+").alias("words"))
+    passage = lambda i: F.xxhash64(F.slice("words", F.greatest(i - NEIGHBOURS, F.lit(0)) + 1, 2 * NEIGHBOURS + 1))
+    words = texts.select("row", F.explode(F.transform("words", lambda w, i: F.struct(w.alias("term"), passage(i).alias("passage")))).alias("word"))
+    words = words.select("row", "word.*").where("term != ''").groupBy("row", "term").agg(few("passage").alias("passages"))
+    tagged = lambda kind, values: F.transform(values, lambda v: F.struct(F.lit(kind).alias("kind"), v.alias("value")))
+    seen = F.concat(tagged("row", F.array("row")), tagged("context", F.col("contexts")), tagged("passage", F.col("passages")))
+    seen = words.join(near, "row").select("entity", "term", F.explode(seen).alias("seen")).select("entity", "term", "seen.*").distinct()
+    number = lambda kind: F.count_if(F.col("kind") == kind)
+    pairs = seen.groupBy("entity", "term").agg(number("row").alias("with_both"), F.least(number("context"), number("passage")).alias("contexts"))
     pairs = pairs.where(F.col("contexts") >= support)
-    entities = found.select("row", F.explode("base.value").alias("entity")).groupBy("entity").agg(F.count_distinct("row").alias("with_entity"))
-    total = docs.agg(F.count("*").alias("total"))
+    rows = document_terms(found).groupBy("term").agg(F.count("*").alias("with_term"))
+    total = found.agg(F.count("*").alias("total"))
     known = pairs.join(rows, "term").join(entities, "entity").crossJoin(F.broadcast(total))  # total is one row
     information = F.ln(F.col("total") / F.col("with_entity"))
     mutual = F.ln(F.col("with_both") * F.col("total") / (F.col("with_term") * F.col("with_entity")))
-    telling = known.where(mutual >= threshold * information).select("entity", "term")
-    return words.join(telling, ["entity", "term"]).select("row", F.lit("term").alias("kind"), "start", "end", "value").distinct()
+    return known.where(mutual >= threshold * information).select("term").distinct()
+
+
+def places(text: Column, terms: Column, base: Column) -> Column:
+    """Spans of kind term: every word of the text that is one of the terms and outside personal data."""
+    start = F.struct(F.lit(0).alias("end"), F.expr(f"cast(array() as {SPAN})").alias("found"))
+
+    def step(s: Column, word: Column) -> Column:
+        end = s["end"] + F.char_length(word)
+        span = F.struct(F.lit("term").alias("kind"), s["end"].alias("start"), end.alias("end"), word.alias("value"))
+        free = F.array_contains(terms, F.lower(word)) & ~F.exists(base, lambda b: (b["start"] < end) & (s["end"] < b["end"]))
+        return F.struct((end + 1).alias("end"), F.when(free, F.concat(s["found"], F.array(span))).otherwise(s["found"]).alias("found"))
+
+    return F.aggregate(F.split(text, r"\s"), start, step, lambda s: s["found"])
 
 
 def find_personal_data(docs: DataFrame, reach: int = 60, threshold: float = 0.9, support: int = 3) -> DataFrame:
     """Add base and spans to doc_id and text: arrays of kind, start, end and value.
 
     base holds what the fixed patterns find, by kind (email, ip, card, phone) and start; spans
-    adds words (kind term) at most `reach` characters from such a value that disclose at least
-    `threshold` of its information and stand near it in `support` different contexts or more, so
-    that copies of one document count once.  Starts and
+    adds every occurrence, in any document, of words (kind term) that disclose at least
+    `threshold` of the information of such a value.  Words count as occurring with a value when
+    one document has both.  There, the value must have `support` different contexts or more, of
+    `reach` characters on each side, and the word as many different neighbours, so that copies
+    of one document count once, also changed ones.  Starts and
     ends count characters.  Null text is empty; repeated rows and rows without an id are
     documents of their own.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     found = stored(base_spans(docs).withColumn("row", F.monotonically_increasing_id()), "personal_data")
-    terms = disclosing_words(found, docs, reach, threshold, support)
-    terms = terms.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("kind", "start", "end", "value"))).alias("terms"))
-    spans = F.concat("base", F.coalesce("terms", F.expr(f"cast(array() as {SPAN})")))
+    telling = stored(disclosing_terms(found, reach, threshold, support), "disclosing_terms")
+    terms = document_terms(found).join(telling, "term").groupBy("row").agg(F.collect_list("term").alias("terms"))
+    marked = F.when(F.col("terms").isNotNull(), places(F.col("text"), F.col("terms"), F.col("base")))
+    spans = F.concat("base", F.coalesce(marked, F.expr(f"cast(array() as {SPAN})")))
     return found.join(terms, "row", "left").select("doc_id", "text", "base", spans.alias("spans"))
 
 

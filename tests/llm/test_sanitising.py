@@ -48,5 +48,18 @@ def test_disclosing_word_is_found_and_replaced(documents):
         assert "@" not in r.clean and "Zorblatt" not in r.clean and ("[EMAIL]" in r.clean) == (r.doc_id < 300)
 
 
+def test_disclosing_word_is_marked_everywhere(documents):
+    """The made-up name stands far from the address, twice, and once in a text without the address."""
+    rng = random.Random(2)
+    filler = lambda n=40: " ".join(f"w{rng.randrange(60)}" for _ in range(n))
+    rows = [(i, f"Zorblatt {filler()} zor@mail.example {filler()}\nzorblatt") for i in range(8)]
+    rows += [(8, f"{filler()} Zorblatt {filler()}")] + [(i, filler()) for i in range(9, 200)]
+    found = find_personal_data(documents(rows)).withColumn("clean", sanitised(F.col("text"), F.col("spans"))).collect()
+    for r in found:
+        terms = [s for s in r.spans if s.kind == "term"]
+        assert [s.value for s in terms] == (["Zorblatt", "zorblatt"] if r.doc_id < 8 else ["Zorblatt"] if r.doc_id == 8 else [])
+        assert all(r.text[s.start : s.end] == s.value for s in terms) and "zorblatt" not in r.clean.lower()
+
+
 def test_empty_table(documents):
     assert find_personal_data(documents([])).count() == 0
