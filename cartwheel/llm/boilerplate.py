@@ -15,33 +15,44 @@ def line_key(line: Column) -> Column:
     return F.unhex(F.md5(F.btrim(line, F.lit(BLANKS))))
 
 
-def shared_lines(docs: DataFrame, sites: int, least_words: int, margin: float) -> DataFrame:
-    """(line, first): lines on at least `sites` distinct sources, and the smallest id that has each."""
+def sites_needed(line: Column, sites: int, full_bytes: int) -> Column:
+    """Sites that make a line boilerplate: more for short lines, which people also write by chance.
+
+    A line of half of `full_bytes` needs four times as many.  Bytes are counted because a
+    character of Chinese or Japanese says more than a Latin letter.
+    """
+    short = F.lit(full_bytes) / F.octet_length(F.btrim(line, F.lit(BLANKS)))
+    return F.ceil(sites * F.pow(F.greatest(short, F.lit(1.0)), F.lit(2)))
+
+
+def shared_lines(docs: DataFrame, sites: int, full_bytes: int, margin: float) -> DataFrame:
+    """(line, first): lines on enough distinct sources, and the smallest id that has each."""
     line = F.explode(F.split("text", "\n")).alias("line")
-    lines = docs.select("doc_id", F.col("source").cast("string").alias("source"), line)
-    lines = lines.where(F.col("line").rlike(rf"^\s*(\S+\s+){{{least_words - 1}}}\S")).withColumn("line", line_key(F.col("line")))
+    lines = docs.select("doc_id", F.col("source").cast("string").alias("source"), line).where(F.btrim("line", F.lit(BLANKS)) != "")
+    lines = lines.select("doc_id", "source", line_key(F.col("line")).alias("line"), sites_needed(F.col("line"), sites, full_bytes).alias("needed"))
     spread = lines.groupBy("line").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("source", F.lit(10))).alias("estimate"), F.min("doc_id").alias("first")
+        F.hll_sketch_estimate(F.hll_sketch_agg("source", F.lit(10))).alias("estimate"), F.min("doc_id").alias("first"), F.min("needed").alias("needed")
     )
-    spread = stored(spread.where(F.col("estimate") >= sites * (1 - margin)), "line_spread")
-    near = spread.where(F.col("estimate") <= sites * (1 + margin))
+    spread = stored(spread.where(F.col("estimate") >= F.col("needed") * (1 - margin)), "line_spread")
+    near = spread.where(F.col("estimate") <= F.col("needed") * (1 + margin))
     exact = lines.join(near.select("line"), "line", "left_semi").select("line", "source").distinct()
     exact = exact.groupBy("line").agg(F.count("source").alias("n"))
-    sure = spread.where(F.col("estimate") > sites * (1 + margin)).select("line", "first")
-    return sure.unionByName(near.join(exact.where(F.col("n") >= sites), "line", "left_semi").select("line", "first"))
+    sure = spread.where(F.col("estimate") > F.col("needed") * (1 + margin)).select("line", "first")
+    return sure.unionByName(near.join(exact, "line").where(F.col("n") >= F.col("needed")).select("line", "first"))
 
 
-def remove_shared_lines(docs: DataFrame, sites: int = 10, least_words: int = 4, margin: float = 0.25) -> DataFrame:
+def remove_shared_lines(docs: DataFrame, sites: int = 10, full_bytes: int = 16, margin: float = 0.25) -> DataFrame:
     """Cut cross-site boilerplate: each such line stays only in the document with the smallest id.
 
     Changes text and adds removed_lines (long).  A line counts as boilerplate when at least
-    `sites` distinct sources have it and it has `least_words` words; sketches decide that, and
-    where an estimate lies within `margin` of the limit, exact counts do.  Blanks around lines
-    are ignored, null sources count as no site.  Null texts and rows without an id stay as they
-    are; a repeated row is cut like the first.  A taken name gets an underscore.
+    `sites` distinct sources have it, or more if it is shorter than `full_bytes`; sketches
+    decide that, and where an estimate lies within `margin` of the limit, exact counts do.
+    Blanks around lines are ignored, null sources count as no site.  Null texts and rows
+    without an id stay as they are; a repeated row is cut like the first.  A taken name gets
+    an underscore.
     """
     count = free_name(docs, "removed_lines")
-    shared = stored(shared_lines(docs, sites, least_words, margin), "shared_lines")
+    shared = stored(shared_lines(docs, sites, full_bytes, margin), "shared_lines")
     lines = docs.select("doc_id", F.explode(F.array_distinct(F.transform(F.split("text", "\n"), line_key))).alias("line"))
     cut = lines.join(shared, "line").where("doc_id != first").groupBy("doc_id").agg(F.collect_set("line").alias("__cut"))
     joined = docs.join(cut, "doc_id", "left")

@@ -20,6 +20,15 @@ def test_equals_plain_counting(documents):
         assert got[i] == (None if text is None else "\n".join(kept), len((text or "").split("\n")) - len(kept))
 
 
+def test_lines_of_few_words(documents):
+    """Made-up pages: short notices and sentences without blanks go, everyday words stay until very many sites have them."""
+    shared = ["Privacy Policy", "All rights reserved", "本网站的所有内容均受版权保护", "Read more", "Yes", "}"]
+    rows = [(i, "\n".join([*shared, f"own line {i}"]), "en", f"site{i}", 1) for i in range(40)]
+    got = {r.doc_id: r.text.split("\n") for r in remove_shared_lines(documents(rows)).collect()}
+    assert got[0] == [*shared, "own line 0"]
+    assert all(got[i] == ["Yes", "}", f"own line {i}"] for i in range(1, 40))
+
+
 def test_empty_table_and_repeated_rows(documents):
     assert remove_shared_lines(documents([])).count() == 0
     rows = [(1, "the very same line\nx", "en", "a", 1)] * 3 + [(None, "the very same line", "en", "b", 1)]
