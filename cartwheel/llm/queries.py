@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from cartwheel.llm import boilerplate, decontamination, language_model, packing, quality, repeated_passages, sanitising, toxicity, warc
 from cartwheel.llm.near_duplicates import near_duplicate_groups
+from cartwheel.llm.nearest import nearest
+from cartwheel.llm.vectors import whole_vectors
+from cartwheel.llm.whitening import whiten
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -101,3 +104,14 @@ def texts_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
     return cut.select(
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("starts").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five nearest others, by inner product, of every fiftieth embedding."""
+    return nearest(whole_vectors(table(spark, source_dir, "embeddings")), F.col("vec_id") % 50 == 0)
+
+
+def whitened_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The four leading whitened components of each embedding."""
+    found = whiten(whole_vectors(table(spark, source_dir, "embeddings")))
+    return found.withColumn("deviation", F.col("deviation").cast("long"))
