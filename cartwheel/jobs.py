@@ -28,6 +28,7 @@ from cartwheel.plans import (
     marts,
     modeling,
     monthly,
+    outcomes,
     reports,
     rfm,
     risk,
@@ -473,6 +474,12 @@ def run_append_prediction_log(
     return log.join(runs, "run_id", "left_semi").select(*PREDICTION_LOG_SCHEMA.fieldNames())
 
 
+def run_logged_score_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predicted against actual reorder rate of every logged snapshot run, per risk band."""
+    source, _ = context(spark, source_dir)
+    return outcomes.logged_score_outcomes(source.score_log(), base_orders(source.orders(), source.customers()))
+
+
 # ---------------------------------------------------------------- approximate summaries and geography
 
 

@@ -1,5 +1,6 @@
 """Reference SQL (DuckDB dialect) for the prediction-log reports, uploads and geography."""
 
+from cartwheel.plans.marts_sql import base_orders
 from cartwheel.plans.reports_sql import STAND_IN_P
 
 RUN_SUMMARY_SQL = """
@@ -59,3 +60,20 @@ SELECT run_id, COUNT(*) AS rows, CAST(SUM(reorder_proba_90d) AS DOUBLE) / COUNT(
        100.0 * COUNT(*) FILTER (WHERE risk_bucket = 'high') / COUNT(*) AS high_risk_pct
 FROM score_log WHERE run_id IS NOT NULL GROUP BY run_id
 """
+
+LOGGED_SCORE_OUTCOMES_SQL = f"""
+WITH b AS ({base_orders("2018-06-01")}),
+l AS (SELECT *, snapshot_date + INTERVAL 1 DAY AS cut FROM score_log WHERE snapshot_date IS NOT NULL),
+h AS (SELECT DISTINCT customer_unique_id, snapshot_date, cut,
+             (SELECT MAX(delivered_ts) FROM b WHERE b.customer_unique_id = l.customer_unique_id AND delivered_ts < cut) AS last_ts,
+             (SELECT MIN(delivered_ts) FROM b WHERE b.customer_unique_id = l.customer_unique_id AND delivered_ts >= cut) AS next_ts
+      FROM l),
+y AS (SELECT customer_unique_id, snapshot_date,
+             CASE WHEN next_ts <= last_ts + INTERVAL 90 DAY THEN 1 ELSE 0 END AS y FROM h WHERE last_ts IS NOT NULL)
+SELECT run_id, snapshot_date, lower(risk_bucket) AS risk_bucket,
+       coalesce((SELECT MAX(delivered_ts) FROM b) >= snapshot_date + INTERVAL 91 DAY, false) AS complete,
+       COUNT(*) AS rows, COUNT(y) AS known, coalesce(SUM(y), 0)::BIGINT AS reorders,
+       AVG(CASE WHEN y IS NOT NULL THEN reorder_proba_90d::DOUBLE END) AS avg_prob, AVG(y::DOUBLE) AS actual_rate
+FROM l LEFT JOIN y USING (customer_unique_id, snapshot_date)
+GROUP BY 1, 2, 3
+"""
