@@ -29,6 +29,7 @@ from cartwheel.plans import (
     modeling,
     monthly,
     outcomes,
+    publishing,
     reports,
     rfm,
     risk,
@@ -96,13 +97,24 @@ def run_ingest_raw_bundle(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_rfm_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per person RFM at the latest purchase date, written as a replaceable snapshot."""
+    return rebuilt_mart(spark, source_dir, "customer_rfm_snapshot")
+
+
+def current_mart(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    """The stored mart, built first where it is missing or older than its extracts."""
+    source, store = context(spark, source_dir)
+    return marts.current_mart(source, store, table)
+
+
+def rebuilt_mart(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    """The mart built anew and stored."""
     source, store = context(spark, source_dir)
-    return marts.build_rfm_snapshot(source, store)
+    return marts.rebuilt_mart(source, store, table)
 
 
 def _latest_rfm(spark: SparkSession, source_dir: str) -> DataFrame:
     source, store = context(spark, source_dir)
-    marts.build_rfm_snapshot(source, store)
+    marts.current_mart(source, store, "customer_rfm_snapshot")
     return store.latest("customer_rfm_snapshot")
 
 
@@ -124,35 +136,19 @@ def run_recency_quintile_edges(spark: SparkSession, source_dir: str) -> DataFram
     return rfm.recency_bins(_latest_rfm(spark, source_dir))
 
 
-def _segments(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
-    source, store = context(spark, source_dir)
-    marts.build_rfm_snapshot(source, store)
-    return marts.build_rfm_segments(store)
-
-
 def run_rfm_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Scores and segment name per person of the latest RFM snapshot."""
-    segments, _ = _segments(spark, source_dir)
-    return segments
+    return rebuilt_mart(spark, source_dir, "customer_segments_snapshot")
 
 
 def run_segment_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Persons per segment of the latest snapshot."""
-    _, counts = _segments(spark, source_dir)
-    return counts
-
-
-def segment_geo_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The latest geo segment rows, building the upstream snapshot and segments first."""
-    source, store = context(spark, source_dir)
-    marts.build_rfm_snapshot(source, store)
-    marts.build_rfm_segments(store)
-    return marts.build_segment_geo(source, store)
+    return marts.segment_counts(current_mart(spark, source_dir, "customer_segments_snapshot"))
 
 
 def run_segment_geo(spark: SparkSession, source_dir: str) -> DataFrame:
     """Latest segments with state and city."""
-    return segment_geo_rows(spark, source_dir)
+    return rebuilt_mart(spark, source_dir, "customer_segment_geo_snapshot")
 
 
 # ---------------------------------------------------------------- cohorts and monthly marts
@@ -166,26 +162,22 @@ def run_cohort_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly cohort retention, replacing the cohort table."""
-    source, store = context(spark, source_dir)
-    return marts.build_cohort_retention(source, store)
+    return rebuilt_mart(spark, source_dir, "cohort_retention")
 
 
 def run_delivery_performance_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly delivery performance, replacing its table."""
-    source, store = context(spark, source_dir)
-    return marts.build_delivery_performance(source, store)
+    return rebuilt_mart(spark, source_dir, "delivery_performance_monthly")
 
 
 def run_category_sales_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly category sales, replacing its table."""
-    source, store = context(spark, source_dir)
-    return marts.build_category_sales(source, store)
+    return rebuilt_mart(spark, source_dir, "category_sales_monthly")
 
 
 def run_review_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly reviews, replacing its table."""
-    source, store = context(spark, source_dir)
-    return marts.build_review_monthly(source, store)
+    return rebuilt_mart(spark, source_dir, "review_monthly")
 
 
 # ---------------------------------------------------------------- churn
@@ -229,23 +221,21 @@ def run_churn_labels(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def training_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The labelled training snapshot at the training cutoff, built and written first."""
-    source, store = context(spark, source_dir)
-    return marts.build_churn_ml_dataset(source, store)
+    """The labelled training snapshot at the training cutoff."""
+    return current_mart(spark, source_dir, "customer_churn_ml_dataset")
 
 
 def scoring_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The scoring features snapshot, built and written first."""
-    source, store = context(spark, source_dir)
-    return marts.build_churn_features_snapshot(source, store)
+    """The scoring features snapshot."""
+    return current_mart(spark, source_dir, "customer_churn_features_snapshot")
 
 
 def run_churn_ml_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
-    return training_rows(spark, source_dir)
+    return rebuilt_mart(spark, source_dir, "customer_churn_ml_dataset")
 
 
 def run_churn_features_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
-    return scoring_rows(spark, source_dir)
+    return rebuilt_mart(spark, source_dir, "customer_churn_features_snapshot")
 
 
 def run_churn_label_balance(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -274,27 +264,27 @@ def run_mart_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_segment_kpis(spark: SparkSession, source_dir: str, state: str = "All", segment: str = "All") -> DataFrame:
     """Headline KPIs of the segmented persons, optionally filtered by state and segment."""
-    return reports.segment_kpis(segment_geo_rows(spark, source_dir), state, segment)
+    return reports.segment_kpis(current_mart(spark, source_dir, "customer_segment_geo_snapshot"), state, segment)
 
 
 def run_top_states(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.top_states(segment_geo_rows(spark, source_dir))
+    return reports.top_states(current_mart(spark, source_dir, "customer_segment_geo_snapshot"))
 
 
 def run_top_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.top_customers(segment_geo_rows(spark, source_dir))
+    return reports.top_customers(current_mart(spark, source_dir, "customer_segment_geo_snapshot"))
 
 
 def run_top_categories(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.top_categories(run_category_sales_monthly(spark, source_dir))
+    return reports.top_categories(current_mart(spark, source_dir, "category_sales_monthly"))
 
 
 def run_revenue_trend(spark: SparkSession, source_dir: str, category: str | None = None) -> DataFrame:
-    return reports.revenue_trend(run_category_sales_monthly(spark, source_dir), category)
+    return reports.revenue_trend(current_mart(spark, source_dir, "category_sales_monthly"), category)
 
 
 def run_retention_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.retention_matrix(run_cohort_retention(spark, source_dir))
+    return reports.retention_matrix(current_mart(spark, source_dir, "cohort_retention"))
 
 
 def run_retention_log_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -302,28 +292,34 @@ def run_retention_log_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_delivery_days_long(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.delivery_days_long(run_delivery_performance_monthly(spark, source_dir))
+    return reports.delivery_days_long(current_mart(spark, source_dir, "delivery_performance_monthly"))
 
 
 def run_review_share_long(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.review_share_long(run_review_monthly(spark, source_dir))
+    return reports.review_share_long(current_mart(spark, source_dir, "review_monthly"))
 
 
 def run_late_vs_review(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.late_vs_review(
-        run_delivery_performance_monthly(spark, source_dir), run_review_monthly(spark, source_dir)
+        current_mart(spark, source_dir, "delivery_performance_monthly"), current_mart(spark, source_dir, "review_monthly")
     )
 
 
 def run_filter_lists(spark: SparkSession, source_dir: str) -> DataFrame:
     """Choice lists for report filters."""
-    source, store = context(spark, source_dir)
-    geo = segment_geo_rows(spark, source_dir)
-    categories = run_category_sales_monthly(spark, source_dir)
-    marts.build_churn_features_snapshot(source, store)
+    _, store = context(spark, source_dir)
+    geo = current_mart(spark, source_dir, "customer_segment_geo_snapshot")
+    categories = current_mart(spark, source_dir, "category_sales_monthly")
+    scoring_rows(spark, source_dir)
     return reports.filter_lists(geo, categories, store.read("customer_churn_features_snapshot"))
 
 
+def run_publish_ordered_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the cohort, delivery and review marts in reading order."""
+    source, store = context(spark, source_dir)
+    return publishing.publish_ordered_reports(source, store)
+
+
 # ---------------------------------------------------------------- stand-in score, bands and insights
 
 
@@ -489,7 +485,7 @@ def run_approx_monthly_active_persons(spark: SparkSession, source_dir: str) -> D
 
 
 def run_approx_monetary_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    return approx.approx_quantiles(run_rfm_snapshot(spark, source_dir), "monetary")
+    return approx.approx_quantiles(current_mart(spark, source_dir, "customer_rfm_snapshot"), "monetary")
 
 
 def run_geo_zip_centroids(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,14 +1,16 @@
-"""Mart tables: where they live, how each build step writes them, and the full refresh.
+"""Mart tables: where they live, what they are built from, and the full refresh.
 
-Each step reads the extracts (or an upstream mart), computes its rows and replaces
-only what it owns: snapshot marts one ``snapshot_date`` partition, monthly marts
-the whole table.  Every step is idempotent, so rerunning the refresh, or starting
-it again after a stop at any step, leaves the same tables as one clean run.
+Each step reads the extracts (or an upstream mart), computes its rows and replaces only what
+it owns: snapshot marts one snapshot date, monthly marts the whole table.  Every step is
+idempotent, so rerunning the refresh, or starting it again after a stop at any step, leaves
+the same tables as one clean run.  Each version of a mart knows the state of the extracts
+that it was built from, so :func:`current_mart` builds only what is missing or outdated.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartwheel.operators.sinks import require_rows
-from cartwheel.operators.versions import newest_by_value, read_newest, read_values, write_version
+from cartwheel.operators.versions import WHOLE, Version, current_versions, read_current, read_versions, write_version
 from cartwheel.plans import churn, cohort, monthly, rfm
-from cartwheel.sources.ingest import ingest_raw_bundle
-from cartwheel.sources.tables import RetailSource, table_exists
+from cartwheel.sources.ingest import RawTables, ingest_raw_bundle
+from cartwheel.sources.tables import RetailSource
+
+log = logging.getLogger(__name__)
 
 # Mart table names and their schemas.
 MARTS: dict[str, StructType] = {
@@ -36,9 +40,26 @@ MARTS: dict[str, StructType] = {
 }
 
 
+RFM_EXTRACTS = ("shop_orders", "shop_customers", "order_payments")
+CHURN_EXTRACTS = ("shop_orders", "shop_customers", "order_items", "order_reviews")
+# The extracts that each mart's rows come from, also through other marts.
+EXTRACTS: dict[str, tuple[str, ...]] = {
+    "customer_rfm_snapshot": RFM_EXTRACTS,
+    "customer_rfm_scored": RFM_EXTRACTS,
+    "customer_segments_snapshot": RFM_EXTRACTS,
+    "customer_segment_geo_snapshot": RFM_EXTRACTS,
+    "cohort_retention": ("shop_orders", "shop_customers"),
+    "delivery_performance_monthly": ("shop_orders",),
+    "category_sales_monthly": ("shop_orders", "order_items", "products"),
+    "review_monthly": ("shop_orders", "order_reviews"),
+    "customer_churn_ml_dataset": CHURN_EXTRACTS,
+    "customer_churn_features_snapshot": CHURN_EXTRACTS,
+}
+
+
 @dataclass(frozen=True)
 class MartStore:
-    """A folder of mart tables, one Parquet table per mart."""
+    """A folder of mart tables, each a set of finished versions."""
 
     spark: SparkSession
     root: str
@@ -46,126 +67,171 @@ class MartStore:
     def path(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/{table}"
 
-    def exists(self, table: str) -> bool:
-        return table_exists(self.spark, self.path(table))
+    def versions(self, table: str) -> dict[str, Version]:
+        """The current version of each snapshot date, or of the whole table."""
+        return current_versions(self.spark, self.path(table))
+
+    def rows(self, table: str, versions: list[Version]) -> DataFrame:
+        return read_versions(self.spark, self.path(table), MARTS[table], versions)
 
     def read(self, table: str) -> DataFrame:
-        """The table's current rows: of each snapshot date the newest version, or the newest of all."""
-        if "snapshot_date" not in MARTS[table].fieldNames():
-            return read_newest(self.spark, self.path(table), MARTS[table])
-        days = newest_by_value(self.spark, self.path(table), "snapshot_date")
-        return read_values(self.spark, MARTS[table], "snapshot_date", days)
+        """The table's current rows, of all snapshot dates; fails when it was never built."""
+        return read_current(self.spark, self.path(table), MARTS[table])
 
-    def replace_snapshot(self, df: DataFrame, table: str) -> None:
-        """Store new versions of the snapshot dates that the rows hold; others keep theirs."""
-        write_version(df, self.path(table), MARTS[table], "snapshot_date")
+    def replace(self, df: DataFrame, table: str, inputs: str = "") -> DataFrame:
+        """Replace the whole table and return its rows."""
+        return self.rows(table, [write_version(df, self.path(table), MARTS[table], WHOLE, inputs)])
 
-    def replace(self, df: DataFrame, table: str) -> None:
-        write_version(df, self.path(table), MARTS[table])
+    def replace_snapshot(self, df: DataFrame, table: str, day: dt.date, inputs: str = "") -> DataFrame:
+        """Replace the rows of one snapshot date, also by none; other dates keep theirs.  Returns its rows."""
+        return self.rows(table, [write_version(df, self.path(table), MARTS[table], str(day), inputs)])
 
     def snapshot(self, table: str, day: dt.date) -> DataFrame:
-        """The newest version of one snapshot date."""
-        days = newest_by_value(self.spark, self.path(table), "snapshot_date")
-        return read_values(self.spark, MARTS[table], "snapshot_date", {d: v for d, v in days.items() if d == str(day)})
+        """The rows of one snapshot date."""
+        return self.rows(table, [v for part, v in self.versions(table).items() if part == str(day)])
 
     def latest_day(self, table: str) -> dt.date:
-        """Greatest snapshot date of a snapshot table, from its partition folders."""
-        days = newest_by_value(self.spark, self.path(table), "snapshot_date")
+        """Greatest snapshot date that has rows; fails when none has."""
+        days = [part for part, v in self.versions(table).items() if v.rows]
         if not days:
             raise ValueError(f"{table}: table is empty")
         return dt.date.fromisoformat(max(days))
 
     def latest(self, table: str) -> DataFrame:
-        """Rows of the latest snapshot date (one partition read); fails when the table is empty."""
+        """Rows of the latest snapshot date; fails when the table is empty."""
         return self.snapshot(table, self.latest_day(table))
 
 
+def inputs_of(source: RetailSource, table: str) -> str:
+    """The state of all extracts that the mart is built from."""
+    return ", ".join(f"{name} {state}" for name, state in sorted(source.identities(EXTRACTS[table]).items()))
+
+
 def build_rfm_snapshot(source: RetailSource, store: MartStore) -> DataFrame:
     """Compute the RFM snapshot at the latest purchase date and replace that date's rows."""
+    inputs = inputs_of(source, "customer_rfm_snapshot")
     snapshot_day = rfm.latest_purchase_date(source.orders()).first()["snapshot_date"]
     if snapshot_day is None:
         raise ValueError("rfm snapshot: no purchase time in the orders")
     rows = rfm.rfm_snapshot(source.orders(), source.customers(), source.payments(), snapshot_day)
-    store.replace_snapshot(rows, "customer_rfm_snapshot")
-    return store.snapshot("customer_rfm_snapshot", snapshot_day)
+    return store.replace_snapshot(rows, "customer_rfm_snapshot", snapshot_day, inputs)
 
 
-def build_rfm_segments(store: MartStore) -> tuple[DataFrame, DataFrame]:
-    """Score and segment the latest RFM snapshot; replace that date in both tables.
-
-    Returns the segment rows and the segment counts (customers per segment).
-    """
+def build_rfm_segments(source: RetailSource, store: MartStore) -> DataFrame:
+    """Score and segment the latest RFM snapshot; replace that date in both tables."""
     day = store.latest_day("customer_rfm_snapshot")
+    inputs = store.versions("customer_rfm_snapshot")[str(day)].inputs
     latest = require_rows(store.snapshot("customer_rfm_snapshot", day), "rfm segments input")
-    scored = rfm.rfm_scored(latest)
-    store.replace_snapshot(scored, "customer_rfm_scored")
-    scored_rows = store.snapshot("customer_rfm_scored", day)
-    store.replace_snapshot(rfm.rfm_segments(scored_rows), "customer_segments_snapshot")
-    segments = store.snapshot("customer_segments_snapshot", day)
-    counts = segments.groupBy("segment_name").agg(F.count(F.lit(1)).alias("customers"))
-    return segments, counts
+    scored = store.replace_snapshot(rfm.rfm_scored(latest), "customer_rfm_scored", day, inputs)
+    segments = store.replace_snapshot(rfm.rfm_segments(scored), "customer_segments_snapshot", day, inputs)
+    log.info("rfm segments at %s: %s", day, dict(map(tuple, segment_counts(segments).collect())))
+    return segments
+
+
+def segment_counts(segments: DataFrame) -> DataFrame:
+    """Customers per segment."""
+    return segments.groupBy("segment_name").agg(F.count(F.lit(1)).alias("customers"))
 
 
 def build_segment_geo(source: RetailSource, store: MartStore) -> DataFrame:
     """Attach state and city to the latest segments and replace that date."""
     day = store.latest_day("customer_segments_snapshot")
-    segments = store.snapshot("customer_segments_snapshot", day)
-    store.replace_snapshot(rfm.segment_geo(segments, source.customers()), "customer_segment_geo_snapshot")
-    return store.snapshot("customer_segment_geo_snapshot", day)
+    inputs = store.versions("customer_segments_snapshot")[str(day)].inputs
+    rows = rfm.segment_geo(store.snapshot("customer_segments_snapshot", day), source.customers())
+    return store.replace_snapshot(rows, "customer_segment_geo_snapshot", day, inputs)
 
 
 def build_cohort_retention(source: RetailSource, store: MartStore) -> DataFrame:
-    store.replace(cohort.cohort_retention(source.orders(), source.customers()), "cohort_retention")
-    return store.read("cohort_retention")
+    inputs = inputs_of(source, "cohort_retention")
+    rows = store.replace(cohort.cohort_retention(source.orders(), source.customers()), "cohort_retention", inputs)
+    log.info("cohort retention: %d cohorts", rows.where("period_number = 0").count())
+    return rows
 
 
 def build_delivery_performance(source: RetailSource, store: MartStore) -> DataFrame:
-    store.replace(monthly.delivery_performance_monthly(source.orders()), "delivery_performance_monthly")
-    return store.read("delivery_performance_monthly")
+    inputs = inputs_of(source, "delivery_performance_monthly")
+    return store.replace(monthly.delivery_performance_monthly(source.orders()), "delivery_performance_monthly", inputs)
 
 
 def build_category_sales(source: RetailSource, store: MartStore) -> DataFrame:
+    inputs = inputs_of(source, "category_sales_monthly")
     rows = monthly.category_sales_monthly(source.orders(), source.items(), source.products())
-    store.replace(rows, "category_sales_monthly")
-    return store.read("category_sales_monthly")
+    return store.replace(rows, "category_sales_monthly", inputs)
 
 
 def build_review_monthly(source: RetailSource, store: MartStore) -> DataFrame:
-    store.replace(monthly.review_monthly(source.orders(), source.reviews()), "review_monthly")
-    return store.read("review_monthly")
+    inputs = inputs_of(source, "review_monthly")
+    return store.replace(monthly.review_monthly(source.orders(), source.reviews()), "review_monthly", inputs)
 
 
 def build_churn_ml_dataset(
     source: RetailSource, store: MartStore, day: dt.date = churn.TRAINING_CUTOFF
 ) -> DataFrame:
-    """Training rows at cutoff ``day``; fails when there are none; replaces that snapshot date."""
+    """Training rows at cutoff ``day``; replaces that snapshot date, then fails when there are none."""
+    inputs = inputs_of(source, "customer_churn_ml_dataset")
     rows = churn.churn_ml_dataset(source.orders(), source.customers(), source.items(), source.reviews(), day)
-    store.replace_snapshot(rows, "customer_churn_ml_dataset")
-    return require_rows(store.snapshot("customer_churn_ml_dataset", day), f"churn training rows at {day}")
+    rows = store.replace_snapshot(rows, "customer_churn_ml_dataset", day, inputs)
+    rows = require_rows(rows, f"churn training rows at {day}")
+    log.info("churn training rows at %s by label: %s", day, dict(rows.groupBy("will_reorder_90d").count().collect()))
+    return rows
 
 
 def build_churn_features_snapshot(
     source: RetailSource, store: MartStore, day: dt.date = churn.SCORING_SNAPSHOT
 ) -> DataFrame:
-    """Scoring rows at ``day``; fails when nobody has history; replaces that snapshot date."""
+    """Scoring rows at ``day``; replaces that snapshot date, then fails when nobody has history."""
+    inputs = inputs_of(source, "customer_churn_features_snapshot")
     rows = churn.churn_features_snapshot(source.orders(), source.customers(), source.items(), source.reviews(), day)
-    store.replace_snapshot(rows, "customer_churn_features_snapshot")
-    return require_rows(store.snapshot("customer_churn_features_snapshot", day), f"churn features at {day}: no person has history")
+    rows = store.replace_snapshot(rows, "customer_churn_features_snapshot", day, inputs)
+    return require_rows(rows, f"churn features at {day}: no person has history")
+
+
+# The date that a churn mart is read at.
+SNAPSHOT_DAYS = {"customer_churn_ml_dataset": churn.TRAINING_CUTOFF, "customer_churn_features_snapshot": churn.SCORING_SNAPSHOT}
+
+# How each mart is built, and the mart that it reads, if any.
+BUILDERS = {
+    "customer_rfm_snapshot": (build_rfm_snapshot, None),
+    "customer_segments_snapshot": (build_rfm_segments, "customer_rfm_snapshot"),
+    "customer_segment_geo_snapshot": (build_segment_geo, "customer_segments_snapshot"),
+    "cohort_retention": (build_cohort_retention, None),
+    "delivery_performance_monthly": (build_delivery_performance, None),
+    "category_sales_monthly": (build_category_sales, None),
+    "review_monthly": (build_review_monthly, None),
+    "customer_churn_ml_dataset": (build_churn_ml_dataset, None),
+    "customer_churn_features_snapshot": (build_churn_features_snapshot, None),
+}
 
 
-# Steps of the full refresh in dependency order.
-REFRESH_STEPS = (
-    "ingest_raw_bundle",
-    "rfm_snapshot",
-    "rfm_segments",
-    "segment_geo",
-    "cohort_retention",
-    "delivery_performance_monthly",
-    "category_sales_monthly",
-    "review_monthly",
-    "churn_ml_dataset",
-    "churn_features_snapshot",
-)
+def rebuilt_mart(source: RetailSource, store: MartStore, table: str) -> DataFrame:
+    """Build the mart anew, from current upstream marts."""
+    build, upstream = BUILDERS[table]
+    if upstream:
+        current_mart(source, store, upstream)
+    return build(source, store)
+
+
+def current_mart(source: RetailSource, store: MartStore, table: str) -> DataFrame:
+    """The stored rows that belong to the extracts as they are now; built only if there are none."""
+    inputs, day = inputs_of(source, table), SNAPSHOT_DAYS.get(table)
+    for part, version in store.versions(table).items():
+        if version.inputs == inputs and (day is None or part == str(day)) and (version.rows or part == WHOLE):
+            return store.rows(table, [version])
+    return rebuilt_mart(source, store, table)
+
+
+# Steps of the full refresh in dependency order, after the ingest, and the mart that each one builds.
+REFRESH_STEPS = {
+    "rfm_snapshot": "customer_rfm_snapshot",
+    "rfm_segments": "customer_segments_snapshot",
+    "segment_geo": "customer_segment_geo_snapshot",
+    "cohort_retention": "cohort_retention",
+    "delivery_performance_monthly": "delivery_performance_monthly",
+    "category_sales_monthly": "category_sales_monthly",
+    "review_monthly": "review_monthly",
+    "churn_ml_dataset": "customer_churn_ml_dataset",
+    "churn_features_snapshot": "customer_churn_features_snapshot",
+}
 
 
 def refresh_all_marts(source: RetailSource, store: MartStore, raw_dir: str) -> DataFrame:
@@ -175,21 +241,9 @@ def refresh_all_marts(source: RetailSource, store: MartStore, raw_dir: str) -> D
     stop at any step converges to the same tables.
     """
     spark = source.spark
-    counts: list[tuple[str, int]] = []
     ingest = ingest_raw_bundle(spark, source.source_dir, raw_dir)
-    counts.append(("ingest_raw_bundle", int(ingest.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0])))
-    raw = RetailSource(spark, raw_dir)
-    steps = {
-        "rfm_snapshot": lambda: build_rfm_snapshot(raw, store),
-        "rfm_segments": lambda: build_rfm_segments(store)[0],
-        "segment_geo": lambda: build_segment_geo(raw, store),
-        "cohort_retention": lambda: build_cohort_retention(raw, store),
-        "delivery_performance_monthly": lambda: build_delivery_performance(raw, store),
-        "category_sales_monthly": lambda: build_category_sales(raw, store),
-        "review_monthly": lambda: build_review_monthly(raw, store),
-        "churn_ml_dataset": lambda: build_churn_ml_dataset(raw, store),
-        "churn_features_snapshot": lambda: build_churn_features_snapshot(raw, store),
-    }
-    for name in REFRESH_STEPS[1:]:
-        counts.append((name, steps[name]().count()))
+    counts = [("ingest_raw_bundle", int(ingest.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]))]
+    raw = RawTables(spark, raw_dir)
+    for step, table in REFRESH_STEPS.items():
+        counts.append((step, BUILDERS[table][0](raw, store).count()))
     return spark.createDataFrame(counts, "step string, rows bigint")

@@ -8,8 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.functions.columns import is_bad_time, parse_time
+from cartwheel.operators.versions import WHOLE, current_versions, read_current, write_version
 from cartwheel.sources.schemas import ORDER_TIME_COLUMNS, RAW_TABLES, SOURCE_SCHEMAS
-from cartwheel.sources.tables import read_table, table_exists, table_path
+from cartwheel.sources.tables import RetailSource, read_table
+
+
+class RawTables(RetailSource):
+    """The raw tables of the last ingest, each read from its current version."""
+
+    def table(self, name: str) -> DataFrame:
+        return read_current(self.spark, f"{self.source_dir}/{name}", SOURCE_SCHEMAS[name])
+
+    def identities(self, names: tuple[str, ...]) -> dict[str, str]:
+        """Those of the extracts that the raw tables were loaded from."""
+        versions = {n: current_versions(self.spark, f"{self.source_dir}/{n}").get(WHOLE) for n in names}
+        return {n: v.inputs for n, v in versions.items() if v}
 
 
 def ingest_raw_bundle(
@@ -17,29 +30,22 @@ def ingest_raw_bundle(
 ) -> DataFrame:
     """Copy each extract, with its declared schema, to a raw table under ``raw_dir``.
 
-    Every source row is copied unchanged (repeats kept, text times stay text).  A
-    raw table is replaced, never appended to, so any number of reruns, or a rerun
-    after a stop, leaves raw row counts equal to source row counts.  Missing
-    sources are skipped.  Returns one row per source: table, status
-    ('loaded' / 'skipped'), rows (null when skipped).
+    Every source row is copied unchanged (repeats kept, text times stay text).  A raw table is
+    replaced at once when its copy is complete, so a stopped run leaves the earlier one, and any
+    number of reruns gives the source's row counts.  Missing sources are skipped.  Returns one
+    row per source: table, status ('loaded' / 'skipped'), rows (null when skipped).
     """
+    identities = RetailSource(spark, source_dir).identities(tables)
     report: list[tuple[str, str, int | None]] = []
     for name in tables:
-        if not table_exists(spark, table_path(source_dir, name)):
+        if name not in identities:
             report.append((name, "skipped", None))
             continue
-        target = table_path(raw_dir, name)
-        read_table(spark, source_dir, name).write.mode("overwrite").parquet(target)
-        written = spark.read.schema(SOURCE_SCHEMAS[name]).parquet(target).count()
-        report.append((name, "loaded", written))
+        copy = write_version(read_table(spark, source_dir, name), f"{raw_dir}/{name}", SOURCE_SCHEMAS[name], inputs=identities[name])
+        report.append((name, "loaded", copy.rows))
     return spark.createDataFrame(report, "table string, status string, rows bigint")
 
 
-def read_csv_extract(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a CSV extract with header using the declared schema of ``name`` (never inferred)."""
-    return spark.read.schema(SOURCE_SCHEMAS[name]).option("header", True).option("mode", "FAILFAST").csv(path)
-
-
 def _first_bad_column() -> F.Column:
     """Name of the first time column (source order) whose text is not a valid time, else null."""
     return F.coalesce(*[F.when(is_bad_time(F.col(c)), F.lit(c)) for c in ORDER_TIME_COLUMNS])

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartwheel.operators.sinks import append_partition, read_mart
-from cartwheel.operators.versions import newest_by_value, read_newest, read_values, write_version
+from cartwheel.operators.versions import read_current, write_version
 from cartwheel.plans import modeling, rfm, uploads
 from cartwheel.plans.marts import MartStore, build_rfm_snapshot
 from cartwheel.sources.ingest import ingest_raw_bundle, typed_orders
@@ -50,7 +50,7 @@ def test_snapshot_rerun_and_other_dates(spark, sf0001):
     source = RetailSource(spark, sf0001)
     # An older snapshot date must survive writes of the latest one.
     older = rfm.rfm_snapshot(source.orders(), source.customers(), source.payments(), dt.date(2017, 12, 31))
-    store.replace_snapshot(older, "customer_rfm_snapshot")
+    store.replace_snapshot(older, "customer_rfm_snapshot", dt.date(2017, 12, 31))
     first = sorted(tuple(r) for r in build_rfm_snapshot(source, store).collect())
     second = sorted(tuple(r) for r in build_rfm_snapshot(source, store).collect())
     assert first == second
@@ -82,22 +82,21 @@ def test_versions_replace_only_their_dates(spark):
     schema = spark.createDataFrame([], "k int, snapshot_date date").schema
     a = spark.createDataFrame([(1, dt.date(2018, 1, 1)), (2, dt.date(2018, 1, 1))], schema)
     b = spark.createDataFrame([(3, dt.date(2018, 2, 1))], schema)
-    for rows in (a, b, a):
-        write_version(rows, path, schema, "snapshot_date")
-    current = newest_by_value(spark, path, "snapshot_date")
-    assert sorted(r["k"] for r in read_values(spark, schema, "snapshot_date", current).collect()) == [1, 2, 3]
+    for rows, day in ((a, "2018-01-01"), (b, "2018-02-01"), (a, "2018-01-01")):
+        write_version(rows, path, schema, day)
+    assert sorted(r["k"] for r in read_current(spark, path, schema).collect()) == [1, 2, 3]
 
 
 def test_held_result_survives_rebuild_and_failed_build(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="versions-"), "t")
     schema = spark.createDataFrame([], "k int").schema
     write_version(spark.createDataFrame([(1,)], schema), path, schema)
-    held = read_newest(spark, path, schema)
+    held = read_current(spark, path, schema)
     write_version(spark.createDataFrame([(2,)], schema), path, schema)
     assert [r["k"] for r in held.collect()] == [1]
     with pytest.raises(Exception, match="made to fail"):
         write_version(spark.range(1).select(F.raise_error(F.lit("made to fail")).cast("int").alias("k")), path, schema)
-    assert [r["k"] for r in read_newest(spark, path, schema).collect()] == [2]
+    assert [r["k"] for r in read_current(spark, path, schema).collect()] == [2]
 
 
 def test_upload_validation_names_missing_columns(spark):
