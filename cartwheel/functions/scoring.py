@@ -75,6 +75,17 @@ def high_value_flag(q95: Column) -> Column:
     return _zero_default("monetary") >= q95
 
 
+def insight_columns(top_monetary: Column) -> dict[str, Column]:
+    """All five flags by column name; high value is at least ``top_monetary``, if there is one."""
+    return {
+        "flag_late_delivery": late_flag(),
+        "flag_low_reviews": low_review_flag(),
+        "flag_high_recency": high_recency_flag(),
+        "flag_low_frequency": low_frequency_flag(),
+        "flag_high_value": F.coalesce(high_value_flag(top_monetary), F.lit(False)),
+    }
+
+
 # Insight drivers, in report order: (flag column, label).
 DRIVERS = (
     ("flag_late_delivery", "Late delivery problems (late_rate >= 10%)"),

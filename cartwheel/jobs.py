@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from cartwheel.functions import scoring
 from cartwheel.functions.scoring import DEFAULT_THRESHOLD
 from cartwheel.operators.ranking import materialize
+from cartwheel.operators.versions import write_version
 from cartwheel.plans import (
     approx,
     churn,
@@ -143,7 +144,7 @@ def run_rfm_segments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_segment_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Persons per segment of the latest snapshot."""
-    return marts.segment_counts(current_mart(spark, source_dir, "customer_segments_snapshot"))
+    return reports.segment_counts(current_mart(spark, source_dir, "customer_segments_snapshot"))
 
 
 def run_segment_geo(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -416,9 +417,17 @@ def run_run_summary(spark: SparkSession, source_dir: str, limit: int = scorelog.
     return scorelog.run_summary(source.score_log(), limit)
 
 
-def run_run_detail(spark: SparkSession, source_dir: str, run_id: str | None = None) -> DataFrame:
+def run_run_detail(
+    spark: SparkSession,
+    source_dir: str,
+    run_id: str | None = None,
+    limit: int = scorelog.DETAIL_LIMIT,
+    model_name: str | None = None,
+    risk_bucket: str | None = None,
+) -> DataFrame:
+    """The most probable reorderers of one run (default: the latest), of one model and band if given."""
     source, _ = context(spark, source_dir)
-    return scorelog.run_detail(source.score_log(), run_id)
+    return scorelog.run_detail(source.score_log(), run_id, limit, model_name, risk_bucket)
 
 
 def run_run_band_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -427,14 +436,28 @@ def run_run_band_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_batch_score_upload(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Score every uploaded line, export the scored lines per upload and log them as upload runs."""
+    """Score every uploaded line, export, log and summarise the scored lines per upload."""
     _, store = context(spark, source_dir)
     scored = uploads.score_upload(uploads.read_uploads(spark, source_dir))
     uploads.export_scored_csv(scored, store.path(f"scored_uploads/{uuid.uuid4().hex}"))
     uploads.log_upload_runs(scored, store.path("customer_churn_predictions_log"))
+    insights = uploads.upload_insights(scored)
+    write_version(insights, store.path("upload_insights"), insights.schema)
     return scored.select("upload_id", "customer_unique_id", "reorder_proba_90d", "risk_bucket")
 
 
+def run_upload_insights(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Risk bands, driver flags and follow-ups of each upload."""
+    apply_job_settings(spark)
+    return uploads.upload_insights(uploads.score_upload(uploads.read_uploads(spark, source_dir)))
+
+
+def run_import_upload_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Import a folder of uploaded CSV files into the table of uploaded lines; one report row per file."""
+    _, store = context(spark, folder)
+    return uploads.import_upload_files(spark, folder, store.path("uploaded_lines"))
+
+
 def run_export_scored_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write scored lines per upload as CSV with header and return what reads back."""
     _, store = context(spark, source_dir)
@@ -466,7 +489,7 @@ def run_append_prediction_log(
         here = lines.select(F.col("upload_id").alias("here")).distinct()
         runs = uploads.upload_runs(spark, log_path)
         runs = runs.join(here, F.col("upload_id").eqNullSafe(F.col("here")), "left_semi").select("run_id")
-    log = spark.read.schema(PREDICTION_LOG_SCHEMA).parquet(log_path)
+    log = scorelog.read_log(spark, log_path)
     return log.join(runs, "run_id", "left_semi").select(*PREDICTION_LOG_SCHEMA.fieldNames())
 
 
@@ -509,8 +532,10 @@ def run_orders_stream_delivery_monthly(spark: SparkSession, source_dir: str) ->
 
 
 def run_requests_stream_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Uploaded lines scored as they arrive."""
-    return monitors.requests_stream_scoring(spark, source_dir, state_dir(spark, source_dir, "requests_stream_scoring"))
+    """Uploaded lines scored and logged as they arrive."""
+    _, store = context(spark, source_dir)
+    state = state_dir(spark, source_dir, "requests_stream_scoring")
+    return monitors.requests_stream_scoring(spark, source_dir, state, store.path("customer_churn_predictions_log"))
 
 
 # ---------------------------------------------------------------- models
@@ -680,5 +705,5 @@ def run_score_snapshot_and_log(
     _, store = context(spark, source_dir)
     log_path = store.path("customer_churn_predictions_log")
     scorelog.append_run(log_path, rows)
-    logged = spark.read.schema(PREDICTION_LOG_SCHEMA).parquet(log_path).where(F.col("run_id") == F.lit(run_id))
+    logged = scorelog.read_log(spark, log_path).where(F.col("run_id") == F.lit(run_id))
     return logged.select(*PREDICTION_LOG_SCHEMA.fieldNames())

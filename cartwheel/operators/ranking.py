@@ -117,12 +117,10 @@ def exact_percentiles_by(df: DataFrame, group: str, column: str, probs: Sequence
 
     Returns one row per (group, p): ``group``, ``p``, ``value`` (double).  Values are
     first counted per (group, distinct value) with map-side combining; the distinct
-    values are placed with distributed running counts over (group, value); then only
-    the two neighbouring values of each target position are read.  Nothing
-    proportional to the data reaches one task or the driver; the broadcast target
-    table has one row per group and probability.
+    values are placed with distributed running counts over (group, value); each group's
+    bounds then pick the two neighbouring values of every position.  There may be any
+    number of groups, and of values in one.
     """
-    spark = df.sparkSession
     v = F.col(column)
     counts = (
         df.where(v.isNotNull() & ~F.isnan(v.cast("double")))
@@ -130,31 +128,23 @@ def exact_percentiles_by(df: DataFrame, group: str, column: str, probs: Sequence
         .agg(F.count(F.lit(1)).alias("_c"))
     )
     placed = with_running_totals(counts, [F.col("_g").asc(), F.col("_v").asc()], {"_cum": F.col("_c")})
-    bounds = placed.groupBy("_g").agg(F.min(F.col("_cum") - F.col("_c")).alias("_start"), F.sum("_c").alias("_n"))
-    probabilities = spark.createDataFrame([(float(p),) for p in probs], "p double")
-    targets = (
-        bounds.crossJoin(F.broadcast(probabilities))
-        .withColumn("_h", (F.col("_n") - 1).cast("double") * F.col("p"))
-        .withColumn("_lo", F.col("_start") + F.floor("_h"))
-        .withColumn("_hi", F.col("_start") + F.ceil("_h"))
-    )
-    lo = _covering(placed, targets, "_lo", "_vlo")
-    hi = _covering(placed, targets, "_hi", "_vhi")
-    picked = targets.join(lo, ["_g", "p"], "left").join(hi, ["_g", "p"], "left")
-    fraction = F.col("_h") - F.floor("_h")
-    value = F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * fraction
-    return picked.select(F.col("_g").alias(group), "p", value.alias("value"))
-
-
-def _covering(placed: DataFrame, targets: DataFrame, index: str, name: str) -> DataFrame:
-    """Per (group, p): the distinct value whose positions [cum - c, cum) hold the 0-based ``index``."""
-    holds = (
-        (F.col("_g") == F.col("_tg"))
-        & (F.col("_cum") - F.col("_c") <= F.col(index))
-        & (F.col(index) < F.col("_cum"))
-    )
-    wanted = F.broadcast(targets.select(F.col("_g").alias("_tg"), "p", index))
-    return placed.join(wanted, holds).select(F.col("_tg").alias("_g"), "p", F.col("_v").cast("double").alias(name))
+    before = F.col("_cum") - F.col("_c")
+    bounds = placed.groupBy("_g").agg(F.min(before).alias("_start"), F.sum("_c").alias("_n"))
+
+    def height(p: float) -> Column:
+        return (F.col("_n") - 1).cast("double") * F.lit(float(p))
+
+    def value_at(position: Column, name: str) -> Column:
+        holds = (before <= F.col("_start") + position) & (F.col("_start") + position < F.col("_cum"))
+        return F.max(F.when(holds, F.col("_v"))).cast("double").alias(name)
+
+    sides = [value_at(side(height(p)), f"_{name}{i}") for i, p in enumerate(probs) for name, side in (("lo", F.floor), ("hi", F.ceil))]
+    picked = placed.join(bounds, "_g").groupBy("_g", "_n").agg(*sides)
+    values = [
+        F.struct(F.lit(float(p)).alias("p"), (F.col(f"_lo{i}") + (F.col(f"_hi{i}") - F.col(f"_lo{i}")) * (height(p) - F.floor(height(p)))).alias("value"))
+        for i, p in enumerate(probs)
+    ]
+    return picked.select(F.col("_g").alias(group), F.inline(F.array(*values)))
 
 
 def exact_percentiles(df: DataFrame, column: str, probs: Sequence[float]) -> DataFrame:

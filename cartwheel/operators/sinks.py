@@ -19,17 +19,6 @@ def read_mart(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
-def append_partition(df: DataFrame, path: str, schema: StructType, by: str, value: object) -> None:
-    """Append rows of one new partition ``by = value``; refuse if that partition already has rows.
-
-    Used for append-only logs: earlier partitions are never rewritten.
-    """
-    spark = df.sparkSession
-    if str(value) in partition_values(spark, path, by):
-        raise ValueError(f"{by}={value!r} is already present in {path}; refusing to append it again")
-    conform(df, schema).write.mode("append").partitionBy(by).parquet(path)
-
-
 def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     """Values of partition ``column`` present under ``path``, read from the folder names only.
 

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from cartwheel.operators.sinks import require_rows
 from cartwheel.operators.versions import WHOLE, Version, current_versions, read_current, read_versions, write_version
-from cartwheel.plans import churn, cohort, monthly, rfm
+from cartwheel.plans import churn, cohort, monthly, reports, rfm
 from cartwheel.sources.ingest import RawTables, ingest_raw_bundle
 from cartwheel.sources.tables import RetailSource
 
@@ -124,15 +124,10 @@ def build_rfm_segments(source: RetailSource, store: MartStore) -> DataFrame:
     latest = require_rows(store.snapshot("customer_rfm_snapshot", day), "rfm segments input")
     scored = store.replace_snapshot(rfm.rfm_scored(latest), "customer_rfm_scored", day, inputs)
     segments = store.replace_snapshot(rfm.rfm_segments(scored), "customer_segments_snapshot", day, inputs)
-    log.info("rfm segments at %s: %s", day, dict(map(tuple, segment_counts(segments).collect())))
+    log.info("rfm segments at %s: %s", day, dict(map(tuple, reports.segment_counts(segments).collect())))
     return segments
 
 
-def segment_counts(segments: DataFrame) -> DataFrame:
-    """Customers per segment."""
-    return segments.groupBy("segment_name").agg(F.count(F.lit(1)).alias("customers"))
-
-
 def build_segment_geo(source: RetailSource, store: MartStore) -> DataFrame:
     """Attach state and city to the latest segments and replace that date."""
     day = store.latest_day("customer_segments_snapshot")

@@ -77,3 +77,18 @@ SELECT run_id, snapshot_date, lower(risk_bucket) AS risk_bucket,
 FROM l LEFT JOIN y USING (customer_unique_id, snapshot_date)
 GROUP BY 1, 2, 3
 """
+
+UPLOAD_INSIGHTS_SQL = f"""
+WITH n AS (SELECT upload_id, recency_days, frequency, avg_delivery_days, avg_review_score, late_rate,
+                  CASE WHEN NOT isnan(monetary) THEN monetary END AS monetary, {_UPLOAD_P} AS p FROM score_requests),
+q AS (SELECT upload_id, quantile_cont(monetary, 0.95) AS top FROM n GROUP BY 1),
+f AS (SELECT n.upload_id, CASE WHEN p >= 0.2 THEN 'high' WHEN p >= 0.1 THEN 'medium' ELSE 'low' END AS band,
+             late_rate >= 0.10 AND NOT isnan(late_rate) AS late, avg_review_score <= 3.5 AS review,
+             recency_days >= 120 AND NOT isnan(recency_days) AS recency,
+             frequency IS NULL OR isnan(frequency) OR frequency <= 1 AS seldom, coalesce(monetary, 0) >= top AS value
+      FROM n JOIN q USING (upload_id))
+SELECT upload_id, COUNT(*), COUNT(*) FILTER (band = 'high'), COUNT(*) FILTER (band = 'medium'), COUNT(*) FILTER (band = 'low'),
+       COUNT(*) FILTER (late), COUNT(*) FILTER (review), COUNT(*) FILTER (recency), COUNT(*) FILTER (seldom), COUNT(*) FILTER (value),
+       COUNT(*) FILTER (band <> 'low' AND late), COUNT(*) FILTER (band <> 'low' AND review), COUNT(*) FILTER (band = 'high' AND recency)
+FROM f GROUP BY 1
+"""

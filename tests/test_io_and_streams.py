@@ -8,12 +8,12 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from cartwheel.operators.sinks import append_partition, read_mart
 from cartwheel.operators.versions import read_current, write_version
 from cartwheel.plans import modeling, rfm, uploads
 from cartwheel.plans.marts import MartStore, build_rfm_snapshot
+from cartwheel.plans.scorelog import append_run, read_log
 from cartwheel.sources.ingest import ingest_raw_bundle, typed_orders
-from cartwheel.sources.schemas import RAW_TABLES
+from cartwheel.sources.schemas import PREDICTION_LOG_SCHEMA, RAW_TABLES
 from cartwheel.sources.tables import RetailSource, read_table
 from cartwheel.streaming import monitors
 from tests.conftest import data_root, normalized
@@ -66,15 +66,16 @@ def test_latest_snapshot_fails_on_empty_table(spark):
         store.latest("customer_rfm_snapshot")
 
 
-def test_append_refuses_a_present_partition(spark):
+def test_append_refuses_a_present_run(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="log-"), "t")
-    schema = spark.createDataFrame([], "run_id string, v int").schema
-    rows = spark.createDataFrame([("r1", 1)], schema)
-    append_partition(rows, path, schema, "run_id", "r1")
+    row = lambda run: spark.createDataFrame([(run, 0.5)], "run_id string, p double").select(
+        "run_id", *[F.lit(None).cast(f.dataType).alias(f.name) for f in PREDICTION_LOG_SCHEMA.fields[1:]]
+    )
+    append_run(path, row("r1"))
     with pytest.raises(ValueError, match="already present"):
-        append_partition(rows, path, schema, "run_id", "r1")
-    append_partition(spark.createDataFrame([("r2", 2)], schema), path, schema, "run_id", "r2")
-    assert read_mart(spark, path, schema).count() == 2
+        append_run(path, row("r1"))
+    append_run(path, row("r2"))
+    assert read_log(spark, path).count() == 2
 
 
 def test_versions_replace_only_their_dates(spark):
