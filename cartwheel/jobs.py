@@ -22,6 +22,7 @@ from cartwheel.operators.ranking import materialize
 from cartwheel.operators.versions import write_version
 from cartwheel.plans import (
     approx,
+    baskets,
     churn,
     cohort,
     evaluation,
@@ -31,6 +32,7 @@ from cartwheel.plans import (
     monthly,
     outcomes,
     publishing,
+    relations,
     reports,
     rfm,
     risk,
@@ -40,7 +42,7 @@ from cartwheel.plans import (
 from cartwheel.plans.marts import MartStore
 from cartwheel.plans.orders import base_orders, delivered_orders, history_orders, order_payment_totals
 from cartwheel.session import apply_job_settings, state_root, warehouse_root
-from cartwheel.sources.ingest import ingest_raw_bundle, typed_orders
+from cartwheel.sources.ingest import current_raw_tables, ingest_raw_bundle, typed_orders
 from cartwheel.sources.schemas import NUMERIC_FEATURES, PREDICTION_LOG_SCHEMA
 from cartwheel.sources.tables import RetailSource, table_exists
 from cartwheel.streaming import monitors
@@ -93,6 +95,12 @@ def run_ingest_raw_bundle(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest_raw_bundle(spark, source_dir, store.path("raw"))
 
 
+def run_raw_relation_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows of the raw tables that break a relation, after an ingest if one is due."""
+    source, store = context(spark, source_dir)
+    return relations.relation_audit(current_raw_tables(source, store.path("raw")))
+
+
 # ---------------------------------------------------------------- RFM
 
 
@@ -152,6 +160,20 @@ def run_segment_geo(spark: SparkSession, source_dir: str) -> DataFrame:
     return rebuilt_mart(spark, source_dir, "customer_segment_geo_snapshot")
 
 
+def run_rfm_segment_migration(spark: SparkSession, source_dir: str, days: int = rfm.MIGRATION_DAYS) -> DataFrame:
+    """How persons moved between segments in the last ``days`` days."""
+    source, _ = context(spark, source_dir)
+    latest = rfm.latest_purchase_date(source.orders()).first()["snapshot_date"]
+    return rfm.segment_migration(source.orders(), source.customers(), source.payments(), latest, days)
+
+
+def run_customer_geo_points(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A map point for every segmented person."""
+    source, _ = context(spark, source_dir)
+    segments = current_mart(spark, source_dir, "customer_segments_snapshot")
+    return geo.customer_geo_points(segments, source.customers(), geo.geo_zip_centroids(source.geolocation()))
+
+
 # ---------------------------------------------------------------- cohorts and monthly marts
 
 
@@ -181,6 +203,24 @@ def run_review_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     return rebuilt_mart(spark, source_dir, "review_monthly")
 
 
+def run_category_sales_translated(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly category sales under English names."""
+    source, _ = context(spark, source_dir)
+    return monthly.category_sales_translated(source.orders(), source.items(), source.products(), source.translations())
+
+
+def run_seller_delivery_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly delivery performance of each seller against all others."""
+    source, _ = context(spark, source_dir)
+    return monthly.seller_delivery_monthly(source.orders(), source.items())
+
+
+def run_complementary_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each product the others bought with it."""
+    source, _ = context(spark, source_dir)
+    return baskets.complementary_products(source.orders(), source.items())
+
+
 # ---------------------------------------------------------------- churn
 
 

@@ -85,6 +85,17 @@ def with_positions(df: DataFrame, order: Sequence[Column], name: str = "position
     )
 
 
+def with_positions_by(df: DataFrame, group: str, order: Sequence[Column], name: str = "position") -> DataFrame:
+    """Add ``name`` = 1-based position of each row within its non-null ``group``, by ``order``.
+
+    A group may be larger than one task holds: all rows are placed together, and each group's
+    first place is taken off.
+    """
+    placed = with_positions(df, [F.col(group), *order], name)
+    starts = placed.groupBy(group).agg(F.min(name).alias("_cw_start"))
+    return placed.join(starts, group).withColumn(name, F.col(name) - F.col("_cw_start") + 1).drop("_cw_start")
+
+
 def with_running_totals(
     df: DataFrame, order: Sequence[Column], weights: dict[str, Column]
 ) -> DataFrame:

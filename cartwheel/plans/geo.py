@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+ZIP_LENGTH = 5
+
+
 def geo_zip_centroids(geolocation: DataFrame) -> DataFrame:
     """One point per zip prefix (as text, no padding).
 
@@ -37,3 +40,16 @@ def geo_zip_centroids(geolocation: DataFrame) -> DataFrame:
     return points.join(states, "zip_code_prefix", "left").select(
         "zip_code_prefix", "lat", "lng", "points", F.col("best.state").alias("state")
     )
+
+
+def customer_geo_points(segments: DataFrame, customers: DataFrame, centroids: DataFrame) -> DataFrame:
+    """A map point for each segmented person: the centroid of the greatest zip prefix of their accounts.
+
+    Prefixes that lost leading zeros get them back.  Persons without a known prefix stay, without a point.
+    """
+    prefix = F.col("customer_zip_code_prefix")
+    full = F.when(F.length(prefix) < ZIP_LENGTH, F.lpad(prefix, ZIP_LENGTH, "0")).otherwise(prefix)
+    home = customers.groupBy("customer_unique_id").agg(F.max(full).alias("zip_code_prefix"))
+    points = centroids.select("zip_code_prefix", "lat", "lng")
+    placed = segments.select("customer_unique_id", "segment_name").join(home, "customer_unique_id", "left")
+    return placed.join(points, "zip_code_prefix", "left").select("customer_unique_id", "segment_name", "zip_code_prefix", "lat", "lng")

@@ -7,7 +7,7 @@ so results do not depend on partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, LongType, StringType, StructField, StructType
 
@@ -71,9 +71,10 @@ def delivery_times(orders: DataFrame) -> DataFrame:
     )
 
 
-def delivery_measures(timed: DataFrame) -> DataFrame:
-    """Per-order integer measures the monthly means are built from."""
+def delivery_measures(timed: DataFrame, *others: str) -> DataFrame:
+    """Per-order integer measures the monthly means are built from, and other columns as they are."""
     return timed.select(
+        *others,
         month_start(F.col("purchase_ts")).alias("order_month"),
         seconds_between(F.col("purchase_ts"), F.col("delivered_ts")).alias("delivery_s"),
         seconds_between(F.col("purchase_ts"), F.col("estimated_ts")).alias("estimated_s"),
@@ -117,10 +118,9 @@ def delivered_purchase_months(orders: DataFrame) -> DataFrame:
     ).where(F.col("order_month").isNotNull())
 
 
-def category_sales_monthly(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
-    """Distinct orders, lines and revenue (price + freight) per purchase month and category.
+def category_lines(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+    """Lines of delivered orders: order_month, order_id, value and the product's category, if any.
 
-    Lines of a missing product or a product without category go to 'unknown'.
     The product table has one row per product; at large sizes the join is a
     shuffle join, and AQE turns it into a broadcast when the table is small.
     """
@@ -128,24 +128,66 @@ def category_sales_monthly(orders: DataFrame, items: DataFrame, products: DataFr
         "order_id", "product_id", (money(F.col("price")) + money(F.col("freight_value"))).alias("value")
     )
     categories = products.select("product_id", "product_category_name")
-    joined = (
-        delivered_purchase_months(orders)
-        .join(lines, "order_id")
-        .join(categories, "product_id", "left")
-        .withColumn("product_category_name", F.coalesce("product_category_name", F.lit(UNKNOWN_CATEGORY)))
-    )
-    # Lines are grouped per order first: the distinct-order count then becomes a
-    # plain count, with no separate distinct aggregation over all lines.
-    per_order = joined.groupBy("order_month", "product_category_name", "order_id").agg(
+    return delivered_purchase_months(orders).join(lines, "order_id").join(categories, "product_id", "left")
+
+
+def sales_by(lines: DataFrame, category: str) -> DataFrame:
+    """Distinct orders, lines and revenue per purchase month and category.
+
+    Lines are grouped per order first: the distinct-order count then becomes a
+    plain count, with no separate distinct aggregation over all lines.
+    """
+    per_order = lines.groupBy("order_month", category, "order_id").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("value").alias("value")
     )
-    return per_order.groupBy("order_month", "product_category_name").agg(
+    return per_order.groupBy("order_month", category).agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum("lines").alias("items"),
         F.sum("value").cast(MONEY).alias("revenue"),
     )
 
 
+def category_sales_monthly(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+    """Distinct orders, lines and revenue (price + freight) per purchase month and category.
+
+    Lines of a missing product or a product without category go to 'unknown'.
+    """
+    name = F.coalesce("product_category_name", F.lit(UNKNOWN_CATEGORY))
+    return sales_by(category_lines(orders, items, products).withColumn("product_category_name", name), "product_category_name")
+
+
+def category_sales_translated(orders: DataFrame, items: DataFrame, products: DataFrame, translations: DataFrame) -> DataFrame:
+    """The same under English category names, without blanks around them.
+
+    Categories without a translation keep their name; those that share one form one row.
+    """
+    lines = category_lines(orders, items, products).join(translations, "product_category_name", "left")
+    name = F.coalesce(F.btrim("product_category_name_english"), "product_category_name", F.lit(UNKNOWN_CATEGORY))
+    return sales_by(lines.withColumn("category_name", name), "category_name")
+
+
+def seller_delivery_monthly(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Delivery performance per purchase month and seller, next to the late share of all other orders.
+
+    An order counts once for each seller in it.  The month's other orders are all its orders
+    less the seller's own, so no seller is compared with orders one by one.
+    """
+    sellers = items.select("order_id", "seller_id").distinct()
+    sold = delivery_times(orders).join(sellers, "order_id")
+    once = F.row_number().over(Window.partitionBy("order_id").orderBy("seller_id")) == 1
+    measured = delivery_measures(sold.withColumn("once", once.cast("long")), "seller_id", "once")
+    own = measured.groupBy("order_month", "seller_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("delivery_s").alias("delivery_s"), F.sum("estimated_s").alias("estimated_s"), F.sum("late").alias("late_n"),
+        F.sum("once").alias("once_n"), F.sum(F.col("once") * F.col("late")).alias("once_late"),
+    )
+    # One row per calendar month.
+    month = F.broadcast(own.groupBy("order_month").agg(F.sum("once_n").alias("all_n"), F.sum("once_late").alias("all_late")))
+    others = ratio_half_up(F.col("all_late") - F.col("late_n"), F.col("all_n") - F.col("n"), 4).cast("decimal(8,4)")
+    return own.join(month, "order_month").select(
+        "order_month", "seller_id", *delivery_summary(F.col("n"), F.col("delivery_s"), F.col("estimated_s"), F.col("late_n")), others.alias("others_late_rate")
+    )
+
+
 def review_monthly(orders: DataFrame, reviews: DataFrame) -> DataFrame:
     """Reviews, mean score and 1-star / 5-star shares by purchase month of the reviewed order.
 

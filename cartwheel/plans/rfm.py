@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType, TimestampNTZType
 
 from cartwheel.functions.columns import elapsed_days, next_midnight, parse_time
-from cartwheel.operators.ranking import rank_score, with_positions
+from cartwheel.operators.ranking import materialize, rank_score, with_positions
 from cartwheel.plans.orders import delivered_orders, order_payment_totals
 from cartwheel.sources.schemas import MONEY
 
@@ -79,17 +79,9 @@ SEGMENT_GEO_SCHEMA = StructType(
 # Percentiles of recency_days that cut the R score (20%, 40%, 60%, 80%).
 RECENCY_CUTS = (0.2, 0.4, 0.6, 0.8)
 
-# Segment names in rule order; the first rule that matches wins.
-SEGMENT_NAMES = (
-    "Champions",
-    "Loyal Customers",
-    "New Customers",
-    "At Risk",
-    "Hibernating",
-    "Can't Lose Them",
-    "Potential Loyalists",
-    "Need Attention",
-)
+# How far back segment changes are measured, and the segment of persons without a purchase then.
+MIGRATION_DAYS = 90
+NO_PURCHASE = "No purchase yet"
 
 
 def latest_purchase_date(orders: DataFrame) -> DataFrame:
@@ -103,33 +95,37 @@ def rfm_snapshot(
     """Per person RFM measures of delivered orders at the snapshot date.
 
     ``snapshot_date`` defaults to the date of the latest purchase in ``orders``.
+    """
+    if snapshot_date is None:
+        snapshot_date = latest_purchase_date(orders).first()["snapshot_date"]
+    return rfm_snapshots(orders, customers, payments, [snapshot_date])
+
+
+def rfm_snapshots(orders: DataFrame, customers: DataFrame, payments: DataFrame, days: list[dt.date]) -> DataFrame:
+    """Per date and person the RFM measures of delivered orders bought up to that date, from one scan.
+
     recency_days / tenure_days count whole 24-hour periods from the last / first
     purchase to 00:00 after the snapshot day; monetary sums each order's payment
     total (0 for orders without payments).  ``order_id`` is unique in the order
     extract and ``customer_id`` in the account extract, so the rows per person are
     distinct orders and a plain count is the distinct-order count.
     """
-    delivered = delivered_orders(orders, customers)
-    if snapshot_date is not None:
-        delivered = delivered.where(F.col("purchase_ts") < next_midnight(F.lit(snapshot_date)))
-    paid = delivered.join(order_payment_totals(payments), "order_id", "left").select(
+    dates = F.array(*[F.lit(day).cast("date") for day in days])
+    since = F.filter(dates, lambda day: F.col("purchase_ts") < next_midnight(day))
+    paid = delivered_orders(orders, customers).join(order_payment_totals(payments), "order_id", "left").select(
         "customer_unique_id",
         "purchase_ts",
         F.coalesce("order_payment_value", F.lit(0).cast(MONEY)).alias("value"),
+        F.explode(since).alias("snapshot_date"),
     )
-    per_person = paid.groupBy("customer_unique_id").agg(
+    per_person = paid.groupBy("snapshot_date", "customer_unique_id").agg(
         F.max("purchase_ts").alias("last_purchase_timestamp"),
         F.min("purchase_ts").alias("first_purchase_timestamp"),
         F.count(F.lit(1)).cast("int").alias("frequency"),
         F.sum("value").cast(MONEY).alias("monetary"),
     )
-    if snapshot_date is None:
-        # One-row scalar from all orders, joined as a broadcast.
-        with_day = per_person.crossJoin(F.broadcast(latest_purchase_date(orders)))
-    else:
-        with_day = per_person.withColumn("snapshot_date", F.lit(snapshot_date))
     cut = next_midnight(F.col("snapshot_date"))
-    return with_day.select(
+    return per_person.select(
         "snapshot_date",
         "customer_unique_id",
         elapsed_days(F.col("last_purchase_timestamp"), cut).alias("recency_days"),
@@ -230,14 +226,14 @@ def rfm_scored(rfm: DataFrame) -> DataFrame:
 def segment_name(r: Column, f: Column, m: Column) -> Column:
     """First matching rule of the segment ladder (rule order matters)."""
     return (
-        F.when((r >= 4) & (f >= 4) & (m >= 4), SEGMENT_NAMES[0])
-        .when((r >= 4) & (f >= 3), SEGMENT_NAMES[1])
-        .when((r == 5) & (f <= 2), SEGMENT_NAMES[2])
-        .when((r <= 2) & (f >= 3), SEGMENT_NAMES[3])
-        .when((r == 1) & (f == 1), SEGMENT_NAMES[4])
-        .when((r <= 2) & (m >= 4), SEGMENT_NAMES[5])
-        .when((r >= 3) & (m >= 3), SEGMENT_NAMES[6])
-        .otherwise(SEGMENT_NAMES[7])
+        F.when((r >= 4) & (f >= 4) & (m >= 4), "Champions")
+        .when((r >= 4) & (f >= 3), "Loyal Customers")
+        .when((r == 5) & (f <= 2), "New Customers")
+        .when((r <= 2) & (f >= 3), "At Risk")
+        .when((r == 1) & (f == 1), "Hibernating")
+        .when((r <= 2) & (m >= 4), "Can't Lose Them")
+        .when((r >= 3) & (m >= 3), "Potential Loyalists")
+        .otherwise("Need Attention")
     )
 
 
@@ -248,6 +244,24 @@ def rfm_segments(scored: DataFrame) -> DataFrame:
     ).select(*SEGMENT_SCHEMA.fieldNames())
 
 
+def segment_migration(
+    orders: DataFrame, customers: DataFrame, payments: DataFrame, latest: dt.date, days: int = MIGRATION_DAYS
+) -> DataFrame:
+    """Persons by their segment ``days`` before the latest date and at that date.
+
+    Each date has its own quintiles over the purchases made until then.  Persons who first
+    bought in between come from 'No purchase yet'.
+    """
+    earlier = latest - dt.timedelta(days=days)
+    snapshots = materialize(rfm_snapshots(orders, customers, payments, [earlier, latest]))
+    at = lambda day: rfm_segments(rfm_scored(snapshots.where(F.col("snapshot_date") == F.lit(day))))
+    before = at(earlier).select("customer_unique_id", F.col("segment_name").alias("from_segment"))
+    moved = at(latest).join(before, "customer_unique_id", "left")
+    return moved.groupBy(F.coalesce("from_segment", F.lit(NO_PURCHASE)).alias("from_segment"), F.col("segment_name").alias("to_segment")).agg(
+        F.count("*").alias("customers")
+    )
+
+
 def person_places(customers: DataFrame) -> DataFrame:
     """Per person: greatest state and greatest city over all accounts, each taken separately.
 

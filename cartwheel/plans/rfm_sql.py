@@ -118,3 +118,16 @@ SELECT s.snapshot_date, s.customer_unique_id, s.segment_name, p.customer_state,
        s.monetary, s.frequency, s.recency_days
 FROM seg s LEFT JOIN place p ON p.customer_unique_id = s.customer_unique_id
 """
+
+# The earlier date sees only the orders bought until 90 days before the latest purchase.
+RFM_SEGMENT_MIGRATION_SQL = f"""
+WITH latest AS ({RFM_SEGMENTS_SQL}),
+earlier AS (
+  WITH shop_orders AS (
+    SELECT * FROM main.shop_orders
+    WHERE try_cast(order_purchase_timestamp AS TIMESTAMP)
+          < (SELECT MAX(try_cast(order_purchase_timestamp AS TIMESTAMP))::DATE FROM main.shop_orders) - INTERVAL 89 DAY)
+  {RFM_SEGMENTS_SQL.strip().replace("WITH rfm", ", rfm", 1)})
+SELECT coalesce(e.segment_name, 'No purchase yet') AS from_segment, l.segment_name AS to_segment, COUNT(*) AS customers
+FROM latest l LEFT JOIN earlier e USING (customer_unique_id) GROUP BY 1, 2
+"""

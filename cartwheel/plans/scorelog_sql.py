@@ -2,6 +2,7 @@
 
 from cartwheel.plans.marts_sql import base_orders
 from cartwheel.plans.reports_sql import STAND_IN_P
+from cartwheel.plans.rfm_sql import RFM_SEGMENTS_SQL
 
 RUN_SUMMARY_SQL = """
 SELECT run_id, MAX(scored_at) AS scored_at, MAX(source) AS source, MAX(snapshot_date) AS snapshot_date,
@@ -92,3 +93,10 @@ SELECT upload_id, COUNT(*), COUNT(*) FILTER (band = 'high'), COUNT(*) FILTER (ba
        COUNT(*) FILTER (band <> 'low' AND late), COUNT(*) FILTER (band <> 'low' AND review), COUNT(*) FILTER (band = 'high' AND recency)
 FROM f GROUP BY 1
 """
+
+CUSTOMER_GEO_POINTS_SQL = f"""
+WITH h AS (SELECT customer_unique_id, MAX(CASE WHEN length(customer_zip_code_prefix) < 5 THEN lpad(customer_zip_code_prefix, 5, '0')
+                                               ELSE customer_zip_code_prefix END) AS zip_code_prefix FROM shop_customers GROUP BY 1)
+SELECT s.customer_unique_id, s.segment_name, h.zip_code_prefix, c.lat, c.lng
+FROM ({RFM_SEGMENTS_SQL}) s LEFT JOIN h USING (customer_unique_id) LEFT JOIN ({GEO_ZIP_CENTROIDS_SQL}) c USING (zip_code_prefix)
+"""

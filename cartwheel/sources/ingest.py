@@ -46,6 +46,14 @@ def ingest_raw_bundle(
     return spark.createDataFrame(report, "table string, status string, rows bigint")
 
 
+def current_raw_tables(source: RetailSource, raw_dir: str) -> RawTables:
+    """The raw tables, loaded first if an extract has changed since the last ingest."""
+    raw = RawTables(source.spark, raw_dir)
+    if raw.identities(RAW_TABLES) != source.identities(RAW_TABLES):
+        ingest_raw_bundle(source.spark, source.source_dir, raw_dir)
+    return raw
+
+
 def _first_bad_column() -> F.Column:
     """Name of the first time column (source order) whose text is not a valid time, else null."""
     return F.coalesce(*[F.when(is_bad_time(F.col(c)), F.lit(c)) for c in ORDER_TIME_COLUMNS])
