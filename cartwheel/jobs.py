@@ -710,16 +710,23 @@ def run_training_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.schema(HISTORY_SCHEMA).json(out)
 
 
-def chosen_model(spark: SparkSession, source_dir: str):
-    out = model_dir(spark, source_dir)
-    if not table_exists(spark, f"{out}/best/model"):
-        run_select_best_model(spark, source_dir)
-    return modeling.load_model(f"{out}/best"), modeling.load_metrics(spark, f"{out}/best").first()["model"]
+# Jobs that train each model; 'best' is the one of the first two with the highest test PR-AUC.
+TRAINING = {"logreg": run_train_churn_models, "rf": run_train_churn_models, "mlp": run_train_churn_mlp, "best": run_select_best_model}
+
+
+def chosen_model(spark: SparkSession, source_dir: str, choice: str = "best"):
+    """The stored model of that name, trained first if the training rows have none, and what it is."""
+    if choice not in TRAINING:
+        raise ValueError(f"no model {choice!r}; choose one of {', '.join(TRAINING)}")
+    out = f"{model_dir(spark, source_dir)}/{choice}"
+    if not table_exists(spark, f"{out}/model"):
+        TRAINING[choice](spark, source_dir)
+    return modeling.load_model(out), modeling.load_metrics(spark, out).first()["model"]
 
 
-def run_score_model(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_score_model(spark: SparkSession, source_dir: str, choice: str = "best") -> DataFrame:
     """P(reorder within 90 days) from the chosen model for the scoring snapshot and uploaded lines."""
-    model, name = chosen_model(spark, source_dir)
+    model, name = chosen_model(spark, source_dir, choice)
     snapshot = modeling.reorder_probability(model, scoring_rows(spark, source_dir)).select(
         F.lit("snapshot").alias("source"), F.lit(None).cast("string").alias("upload_id"),
         "customer_unique_id", "reorder_proba_90d",
@@ -732,10 +739,14 @@ def run_score_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_score_snapshot_and_log(
-    spark: SparkSession, source_dir: str, run_time: dt.datetime | None = None, threshold: float = DEFAULT_THRESHOLD
+    spark: SparkSession,
+    source_dir: str,
+    run_time: dt.datetime | None = None,
+    threshold: float = DEFAULT_THRESHOLD,
+    choice: str = "best",
 ) -> DataFrame:
     """Score the features snapshot with the chosen model, band it and append the run to the log."""
-    model, name = chosen_model(spark, source_dir)
+    model, name = chosen_model(spark, source_dir, choice)
     run_time = run_time or dt.datetime.now().replace(microsecond=0)
     features = scoring_rows(spark, source_dir)
     scored = risk.with_bands(modeling.reorder_probability(model, features), threshold)
