@@ -1,95 +1,120 @@
 """Score texts with a weighted backoff automaton learnt from the corpus.
 
 The automaton has a state for each context word and a root.  A word seen after the state's
-word follows an arc with its smoothed probability; any other takes the failure arc to the
-root, whose arcs are the single words.  A text is one left-to-right walk that carries the
-state and adds log-probabilities.
+word follows an arc; any other takes the failure arc to the root, whose arcs are the single
+words.  A text is one left-to-right walk that carries the state and adds log-probabilities.
 
 The automaton is never in one place.  Documents are dealt into chunks of bounded size.  Each
-chunk sends its distinct words and word pairs, with their counts in training texts, to the
-tasks that own their states.  These add up the counts of all chunks and send each chunk the
-totals of what it asked for: the part of the automaton that its texts can reach.
+chunk asks for the counts of its distinct words and word pairs, one row each, with what its own
+training texts hold of them.  The rows are added up by word or pair, and only totals that other
+chunks had a part in go back.  So what is exchanged grows in proportion to the texts, and a word
+that all texts have is asked for once by each chunk.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwheel.llm.text import hashed_words
+from cartwheel.llm.text import STEP, hashed_words, mix
 from cartwheel.llm.work import text_bytes
 
-START, END = np.uint64(1), np.uint64(2)
-DISCOUNT = 0.75
-ASKED = "chunk long, part long, words binary, counts binary, followers binary, next binary, next_counts binary"
-TOLD = "chunk long, part long, tokens long, types long, counts binary, totals binary, followers binary, next_counts binary"
+START, END, ONE = np.uint64(1), np.uint64(2), np.uint64(1)
+DISCOUNT = 0.75  # taken from each word's count for words never seen
+PRIOR = 8.0  # tokens that the root's arcs count for in each state
+ASKED = "chunk long, key long, n long"
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
 @dataclass
 class Chunk:
-    """Distinct words and word pairs of a chunk, the pairs sorted by their first word.
+    """Distinct words and word pairs of a chunk, as sorted keys: odd for words, even for pairs.
 
-    token, pair: places of each token's word and pair in those lists.
+    word, state, pair: places of each token, of the word before it and of both in those lists.
     """
 
     lengths: np.ndarray
     words: np.ndarray
-    token: np.ndarray
-    context: np.ndarray
     pairs: np.ndarray
+    word: np.ndarray
+    state: np.ndarray
     pair: np.ndarray
 
-    def owners(self, parts: int) -> tuple[np.ndarray, np.ndarray]:
-        """The part that owns each word's state, and each pair's."""
-        own = (self.words % np.uint64(parts)).astype(np.int64)
-        return own, own[(self.pairs >> np.uint64(32)).astype(np.int64)]
+    def counts(self, held_out: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How often the chunk's training texts have each word and pair; the start counts once a text."""
+        train = np.repeat(~held_out, self.lengths)
+        words = np.bincount(self.word[train], minlength=len(self.words))
+        words[np.searchsorted(self.words, START | ONE)] += np.count_nonzero(~held_out)
+        return words, np.bincount(self.pair[train], minlength=len(self.pairs))
 
 
-def read_chunk(column) -> Chunk:
-    spelled, lengths = [], []
+def tokens_of(column) -> tuple[np.ndarray, np.ndarray]:
+    """Word hashes of all texts, an end after each text, and the number of tokens of each."""
+    spelled, lengths = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for words in hashed_words(column):
         spelled.append(np.insert(words.hashes, words.first[1:], END))
         lengths.append(np.diff(words.first) + 1)
-    lengths = np.concatenate(lengths)
-    words, place = np.unique(np.concatenate([*spelled, [START]]), return_inverse=True)
-    token, start = place[:-1], place[-1]
-    context = np.empty_like(token)
-    context[1:] = token[:-1]
-    context[np.cumsum(lengths) - lengths] = start
-    pairs, pair = np.unique(context.astype(np.uint64) << np.uint64(32) | words[token] >> np.uint64(32), return_inverse=True)
-    return Chunk(lengths, words, token, context, pairs, pair)
+    return np.concatenate(spelled), np.concatenate(lengths)
 
 
-def ask(parts: int):
-    """A chunk's words, pairs and training counts, a row for each part of the automaton."""
+def read_chunk(column) -> Chunk:
+    spelled, lengths = tokens_of(column)
+    before = np.empty_like(spelled)
+    before[1:] = spelled[:-1]
+    before[np.cumsum(lengths) - lengths] = START
+    words, place = np.unique(np.concatenate([spelled, [START]]) | ONE, return_inverse=True)
+    state = np.empty_like(place[:-1])
+    state[1:] = place[:-2]
+    state[np.cumsum(lengths) - lengths] = place[-1]
+    before *= STEP
+    before += spelled
+    pairs, pair = np.unique(mix(before) & ~ONE, return_inverse=True)
+    return Chunk(lengths, words, pairs, place[:-1], state, pair)
+
+
+def ask(table: pa.Table) -> pa.Table:
+    """A chunk's words and pairs with their counts in its training texts."""
+    chunk = read_chunk(table["text"])
+    keys = np.concatenate([chunk.words, chunk.pairs]).view(np.int64)
+    counts = np.concatenate(chunk.counts(table["held_out"].to_numpy()))
+    return pa.table([pa.array(np.full(len(keys), table["chunk"][0].as_py())), pa.array(keys), pa.array(counts)], names=["chunk", "key", "n"])
+
+
+def walk(tokens: int, types: int):
+    """Score a chunk's documents, given the totals of what other chunks have too."""
 
-    def work(table: pa.Table) -> pa.Table:
+    def work(table: pa.Table, told: pa.Table) -> pa.Table:
+        if not table.num_rows:
+            return as_table([], SCORES)
         chunk = read_chunk(table["text"])
-        train = np.repeat(~table["held_out"].to_numpy(), chunk.lengths)
-        counts = np.bincount(chunk.token[train], minlength=len(chunk.words)).astype(np.uint32)
-        next_counts = np.bincount(chunk.pair[train], minlength=len(chunk.pairs)).astype(np.uint32)
-        followers = np.bincount((chunk.pairs >> np.uint64(32)).astype(np.int64), minlength=len(chunk.words)).astype(np.uint32)
-        own_word, own_pair = chunk.owners(parts)
-        nexts, number, rows = chunk.pairs.astype(np.uint32), table["chunk"][0].as_py(), []
-        for part, words, pairs in by_part(own_word, own_pair, parts):
-            values = chunk.words[words], counts[words], followers[words], nexts[pairs], next_counts[pairs]
-            rows.append((number, part, *[v.tobytes() for v in values]))
-        return as_table(rows, ASKED)
+        keys, totals = told["key"].to_numpy().view(np.uint64), told["n"].to_numpy()
+        found = []
+        for own, counts, mine in zip((chunk.words, chunk.pairs), chunk.counts(table["held_out"].to_numpy()), (keys & ONE == 1, keys & ONE == 0)):
+            counts[np.searchsorted(own, keys[mine])] = totals[mine]
+            found.append(counts)
+        words, pairs = found
+        unseen = DISCOUNT * types / (types + 1)  # the same for every word, one never seen included
+        root = (np.maximum(words - DISCOUNT, 0) + unseen) / tokens if tokens else np.ones(len(words))
+        word = chunk.word
+        steps = np.log10((pairs[chunk.pair] + PRIOR * root[word]) / (words[chunk.state] + PRIOR))
+        base = np.log10((words[word] + 1) / (tokens + types + 1))
+        first = np.cumsum(chunk.lengths) - chunk.lengths
+        add = lambda values: np.add.reduceat(values, first)
+        values = chunk.lengths, add((words[word] > 0).astype(np.int64)), np.full(len(first), tokens), add(base), add(steps)
+        return pa.table([table["doc_id"], table["held_out"], *[pa.array(v) for v in values]], names=[c.split()[0] for c in SCORES.split(", ")])
 
     return work
 
 
-def by_part(own_word: np.ndarray, own_pair: np.ndarray, parts: int):
-    """(part, places of its words, places of its pairs), in stable order."""
-    orders = [np.argsort(own, kind="stable") for own in (own_word, own_pair)]
-    bounds = [np.searchsorted(own[order], np.arange(parts + 1)) for own, order in zip((own_word, own_pair), orders)]
-    for p in range(parts):
-        yield p, *[order[b[p] : b[p + 1]] for order, b in zip(orders, bounds)]
+def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for b in batches:
+        words, counts = np.unique(tokens_of(b["text"])[0] | ONE, return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["key", "n"])
 
 
 def as_table(rows: list[tuple], schema: str) -> pa.Table:
@@ -98,72 +123,21 @@ def as_table(rows: list[tuple], schema: str) -> pa.Table:
     return pa.table([pa.array(list(c), kinds[t]) for c, t in zip(zip(*rows) if rows else [()] * len(names), types)], names=names)
 
 
-def add_up(table: pa.Table) -> pa.Table:
-    """Totals over all chunks of one part's states, sent back in the order in which they were asked for."""
-    column = lambda name, kind: [np.frombuffer(b, kind) for b in table[name].to_pylist()]
-    asked = column("words", np.uint64)
-    words, place = np.unique(np.concatenate(asked), return_inverse=True)
-    total = lambda at, values, n: np.bincount(at, np.concatenate(values), n).astype(np.uint64)
-    counts = total(place, column("counts", np.uint32), len(words))
-    state = np.repeat(place, np.concatenate(column("followers", np.uint32)))
-    nexts = column("next", np.uint32)
-    pairs, pair = np.unique(state.astype(np.uint64) << np.uint64(32) | np.concatenate(nexts), return_inverse=True)
-    pair_counts = total(pair, column("next_counts", np.uint32), len(pairs))
-    first = (pairs >> np.uint64(32)).astype(np.int64)
-    totals = np.bincount(first, pair_counts, len(words)).astype(np.uint64)
-    followers = np.bincount(first, pair_counts > 0, len(words)).astype(np.uint64)
-    rows, w, p = [], 0, 0
-    for chunk, part, mine, following in zip(table["chunk"].to_pylist(), table["part"].to_pylist(), asked, nexts):
-        own, pairs_of = place[w : w + len(mine)], pair[p : p + len(following)]
-        w, p = w + len(mine), p + len(following)
-        values = counts[own], totals[own], followers[own], pair_counts[pairs_of]
-        rows.append((chunk, part, int(counts.sum()), int((counts > 0).sum()), *[v.tobytes() for v in values]))
-    return as_table(rows, TOLD)
-
-
-def walk(parts: int):
-    """Score a chunk's documents with the part of the automaton that they reach."""
-
-    def work(table: pa.Table, told: pa.Table) -> pa.Table:
-        if not table.num_rows:
-            return as_table([], SCORES)
-        chunk = read_chunk(table["text"])
-        counts, totals, followers = (np.zeros(len(chunk.words)) for _ in range(3))
-        pair_counts = np.zeros(len(chunk.pairs))
-        at = {part: row for row, part in enumerate(told["part"].to_pylist())}
-        for part, words, pairs in by_part(*chunk.owners(parts), parts):
-            read = lambda name: np.frombuffer(told[name][at[part]].as_py(), np.uint64)
-            counts[words], totals[words], followers[words] = read("counts"), read("totals"), read("followers")
-            pair_counts[pairs] = read("next_counts")
-        tokens, types = (sum(told[name].to_pylist()) for name in ("tokens", "types"))
-
-        root = np.where(counts > 0, counts - DISCOUNT, DISCOUNT * types) / max(tokens, 1) if tokens else np.ones(len(counts))
-        word, state = chunk.token, chunk.context
-        known = totals[state] > 0
-        failure = np.where(known, DISCOUNT * followers[state] / np.maximum(totals[state], 1), 1.0)
-        arc = np.maximum(pair_counts[chunk.pair] - DISCOUNT, 0) / np.maximum(totals[state], 1)
-        steps = np.log10(arc + failure * root[word])
-        base = np.log10((counts[word] + 1) / (tokens + types + 1))
-        first = np.cumsum(chunk.lengths) - chunk.lengths
-        add = lambda values: np.add.reduceat(values, first)
-        values = chunk.lengths, add((counts[word] > 0).astype(np.int64)), np.full(len(first), tokens), add(base), add(steps)
-        return pa.table([table["doc_id"], table["held_out"], *[pa.array(v) for v in values]], names=[c.split()[0] for c in SCORES.split(", ")])
-
-    return work
-
-
-def score_texts(docs: DataFrame, held_out: Column, chunk_bytes: int = 24 << 20) -> DataFrame:
+def score_texts(docs: DataFrame, held_out: Column, chunk_bytes: int = 12 << 20) -> DataFrame:
     """Log10 probabilities of all texts under a model of those that are not held out.
 
     One row per document: its token count (words and an end), how many were seen in training,
     the number of training tokens, base_score (single words with one added to each count) and
     score (the automaton's).  Letters A to Z count as small ones.  Null and empty texts are an
-    end alone; repeated rows are scored and counted each.  Words never seen share the
-    probability that absolute discounting takes from the others.
+    end alone; repeated rows are scored and counted each.  In every state the probabilities of
+    all words seen in training and of one that was not add up to one.
     """
     parts = max(1, -(-text_bytes(docs) // chunk_bytes))
     chunk = F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(parts)).alias("chunk")
     dealt = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), held_out.alias("held_out"), chunk)
-    asked = dealt.groupBy("chunk").applyInArrow(ask(parts), ASKED)
-    told = asked.groupBy("part").applyInArrow(add_up, TOLD)
-    return dealt.groupBy("chunk").cogroup(told.groupBy("chunk")).applyInArrow(walk(parts), SCORES)
+    words = dealt.where(~F.col("held_out")).select("text").mapInArrow(count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    tokens, types = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    same = Window.partitionBy("key")
+    asked = dealt.groupBy("chunk").applyInArrow(ask, ASKED)
+    told = asked.select("chunk", "key", F.sum("n").over(same).alias("n"), F.count("*").over(same).alias("chunks")).where("chunks > 1")
+    return dealt.groupBy("chunk").cogroup(told.select("chunk", "key", "n").groupBy("chunk")).applyInArrow(walk(tokens, types), SCORES)
