@@ -4,11 +4,12 @@ The automaton has a state for each context word and a root.  A word seen after t
 word follows an arc; any other takes the failure arc to the root, whose arcs are the single
 words.  A text is one left-to-right walk that carries the state and adds log-probabilities.
 
-The automaton is never in one place.  Documents are dealt into chunks of bounded size.  Each
-chunk asks for the counts of its distinct words and word pairs, one row each, with what its own
-training texts hold of them.  The rows are added up by word or pair, and only totals that other
-chunks had a part in go back.  So what is exchanged grows in proportion to the texts, and a word
-that all texts have is asked for once by each chunk.
+The automaton is never in one place.  Documents are dealt into chunks of bounded size, and
+words and word pairs into parts by their hash.  Each chunk sends its distinct words and pairs,
+with their counts in its training texts, to the parts that they belong to, and gets the totals
+back in the same order.  A row exists only where a chunk has something of a part, so what is
+exchanged grows in proportion to the texts, and a word that all texts have is sent once by each
+chunk.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.llm.text import STEP, hashed_words, mix
@@ -26,8 +27,9 @@ from cartwheel.llm.work import text_bytes
 
 START, END, ONE = np.uint64(1), np.uint64(2), np.uint64(1)
 DISCOUNT = 0.75  # taken from each word's count for words never seen
-PRIOR = 8.0  # tokens that the root's arcs count for in each state
-ASKED = "chunk long, key long, n long"
+PRIOR = 32.0  # tokens that the root's arcs count for in each state
+ASKED = "chunk long, part long, keys binary, counts binary"
+TOLD = "chunk long, part long, counts binary"
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
@@ -77,27 +79,49 @@ def read_chunk(column) -> Chunk:
     return Chunk(lengths, words, pairs, place[:-1], state, pair)
 
 
-def ask(table: pa.Table) -> pa.Table:
-    """A chunk's words and pairs with their counts in its training texts."""
-    chunk = read_chunk(table["text"])
-    keys = np.concatenate([chunk.words, chunk.pairs]).view(np.int64)
-    counts = np.concatenate(chunk.counts(table["held_out"].to_numpy()))
-    return pa.table([pa.array(np.full(len(keys), table["chunk"][0].as_py())), pa.array(keys), pa.array(counts)], names=["chunk", "key", "n"])
+def by_part(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places of the keys in the order of their parts, where each part begins there, and which it is."""
+    own = (keys >> ONE) % np.uint64(parts)
+    order = np.argsort(own, kind="stable")
+    found, starts = np.unique(own[order], return_index=True)
+    return order, starts, found
 
 
-def walk(tokens: int, types: int):
-    """Score a chunk's documents, given the totals of what other chunks have too."""
+def ask(parts: int):
+    """A chunk's words and pairs with their counts in its training texts, a row for each part."""
+
+    def work(table: pa.Table) -> pa.Table:
+        chunk, number = read_chunk(table["text"]), table["chunk"][0].as_py()
+        keys = np.concatenate([chunk.words, chunk.pairs])
+        counts = np.concatenate(chunk.counts(table["held_out"].to_numpy())).astype(np.uint32)
+        order, starts, found = by_part(keys, parts)
+        split = lambda values: np.split(values[order], starts[1:])
+        return as_table([(number, int(p), k.tobytes(), n.tobytes()) for p, k, n in zip(found, split(keys), split(counts))], ASKED)
+
+    return work
+
+
+def add_up(table: pa.Table) -> pa.Table:
+    """Totals over all chunks of one part's words and pairs, for each chunk in its own order."""
+    keys = [np.frombuffer(b, np.uint64) for b in table["keys"].to_pylist()]
+    counts = np.concatenate([np.frombuffer(b, np.uint32) for b in table["counts"].to_pylist()])
+    _, place = np.unique(np.concatenate(keys), return_inverse=True)
+    totals = np.bincount(place, counts).astype(np.uint64)[place]
+    told = np.split(totals, np.cumsum([len(k) for k in keys])[:-1])
+    return as_table([(c, p, n.tobytes()) for c, p, n in zip(table["chunk"].to_pylist(), table["part"].to_pylist(), told)], TOLD)
+
+
+def walk(parts: int, tokens: int, types: int):
+    """Score a chunk's documents with the totals of its words and pairs."""
 
     def work(table: pa.Table, told: pa.Table) -> pa.Table:
         if not table.num_rows:
             return as_table([], SCORES)
         chunk = read_chunk(table["text"])
-        keys, totals = told["key"].to_numpy().view(np.uint64), told["n"].to_numpy()
-        found = []
-        for own, counts, mine in zip((chunk.words, chunk.pairs), chunk.counts(table["held_out"].to_numpy()), (keys & ONE == 1, keys & ONE == 0)):
-            counts[np.searchsorted(own, keys[mine])] = totals[mine]
-            found.append(counts)
-        words, pairs = found
+        order, _, _ = by_part(np.concatenate([chunk.words, chunk.pairs]), parts)
+        totals = np.empty(len(order))
+        totals[order] = np.frombuffer(b"".join(told.sort_by("part")["counts"].to_pylist()), np.uint64)
+        words, pairs = np.split(totals, [len(chunk.words)])
         unseen = DISCOUNT * types / (types + 1)  # the same for every word, one never seen included
         root = (np.maximum(words - DISCOUNT, 0) + unseen) / tokens if tokens else np.ones(len(words))
         word = chunk.word
@@ -137,7 +161,6 @@ def score_texts(docs: DataFrame, held_out: Column, chunk_bytes: int = 12 << 20)
     dealt = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), held_out.alias("held_out"), chunk)
     words = dealt.where(~F.col("held_out")).select("text").mapInArrow(count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
     tokens, types = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    same = Window.partitionBy("key")
-    asked = dealt.groupBy("chunk").applyInArrow(ask, ASKED)
-    told = asked.select("chunk", "key", F.sum("n").over(same).alias("n"), F.count("*").over(same).alias("chunks")).where("chunks > 1")
-    return dealt.groupBy("chunk").cogroup(told.select("chunk", "key", "n").groupBy("chunk")).applyInArrow(walk(tokens, types), SCORES)
+    asked = dealt.groupBy("chunk").applyInArrow(ask(parts), ASKED)
+    told = asked.groupBy("part").applyInArrow(add_up, TOLD)
+    return dealt.groupBy("chunk").cogroup(told.groupBy("chunk")).applyInArrow(walk(parts, tokens, types), SCORES)
