@@ -26,6 +26,7 @@ from cartwheel.llm.text import STEP, hashed_words, mix
 from cartwheel.llm.work import text_bytes
 
 START, END, ONE = np.uint64(1), np.uint64(2), np.uint64(1)
+KEY_BYTES = 6  # low bytes of a key; the high ones choose its part, so few keys of a part agree in them
 DISCOUNT = 0.75  # taken from each word's count for words never seen
 PRIOR = 32.0  # tokens that the root's arcs count for in each state
 ASKED = "chunk long, part long, keys binary, counts binary"
@@ -81,12 +82,21 @@ def read_chunk(column) -> Chunk:
 
 def by_part(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Places of the keys in the order of their parts, where each part begins there, and which it is."""
-    own = (keys >> ONE) % np.uint64(parts)
+    own = (keys >> np.uint64(32)) % np.uint64(parts)
     order = np.argsort(own, kind="stable")
     found, starts = np.unique(own[order], return_index=True)
     return order, starts, found
 
 
+def short_keys(keys: np.ndarray) -> np.ndarray:
+    return keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]
+
+
+def read_keys(pieces: list[bytes]) -> np.ndarray:
+    short = np.frombuffer(b"".join(pieces), np.uint8).reshape(-1, KEY_BYTES)
+    return np.pad(short, ((0, 0), (0, 8 - KEY_BYTES))).view("<u8").ravel()
+
+
 def ask(parts: int):
     """A chunk's words and pairs with their counts in its training texts, a row for each part."""
 
@@ -96,18 +106,17 @@ def ask(parts: int):
         counts = np.concatenate(chunk.counts(table["held_out"].to_numpy())).astype(np.uint32)
         order, starts, found = by_part(keys, parts)
         split = lambda values: np.split(values[order], starts[1:])
-        return as_table([(number, int(p), k.tobytes(), n.tobytes()) for p, k, n in zip(found, split(keys), split(counts))], ASKED)
+        return as_table([(number, int(p), k.tobytes(), n.tobytes()) for p, k, n in zip(found, split(short_keys(keys)), split(counts))], ASKED)
 
     return work
 
 
 def add_up(table: pa.Table) -> pa.Table:
     """Totals over all chunks of one part's words and pairs, for each chunk in its own order."""
-    keys = [np.frombuffer(b, np.uint64) for b in table["keys"].to_pylist()]
-    counts = np.concatenate([np.frombuffer(b, np.uint32) for b in table["counts"].to_pylist()])
-    _, place = np.unique(np.concatenate(keys), return_inverse=True)
-    totals = np.bincount(place, counts).astype(np.uint64)[place]
-    told = np.split(totals, np.cumsum([len(k) for k in keys])[:-1])
+    counts = [np.frombuffer(b, np.uint32) for b in table["counts"].to_pylist()]
+    _, place = np.unique(read_keys(table["keys"].to_pylist()), return_inverse=True)
+    totals = np.bincount(place, np.concatenate(counts)).astype(np.uint64)[place]
+    told = np.split(totals, np.cumsum([len(n) for n in counts])[:-1])
     return as_table([(c, p, n.tobytes()) for c, p, n in zip(table["chunk"].to_pylist(), table["part"].to_pylist(), told)], TOLD)
 
 
@@ -147,7 +156,7 @@ def as_table(rows: list[tuple], schema: str) -> pa.Table:
     return pa.table([pa.array(list(c), kinds[t]) for c, t in zip(zip(*rows) if rows else [()] * len(names), types)], names=names)
 
 
-def score_texts(docs: DataFrame, held_out: Column, chunk_bytes: int = 12 << 20) -> DataFrame:
+def score_texts(docs: DataFrame, held_out: Column, chunk_bytes: int = 8 << 20) -> DataFrame:
     """Log10 probabilities of all texts under a model of those that are not held out.
 
     One row per document: its token count (words and an end), how many were seen in training,
