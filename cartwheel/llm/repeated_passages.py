@@ -24,7 +24,7 @@ from cartwheel.llm.work import text_bytes
 
 WINDOW, ANCHOR = 50, 24
 SIDE = (WINDOW - ANCHOR) // 2  # a shared window goes that far beyond the anchor on one side at least
-FINER = 8  # strings are compared in so many groups for each part
+FINER = 3  # strings are compared in so many groups for each part
 PLACE_BITS = 24
 NO_ID = np.iinfo(np.int64).max
 KNOWN, OPEN = 1, 2  # a segment is in an earlier document, or may be so in part
@@ -218,7 +218,7 @@ def cut_documents(parts: int):
     return work
 
 
-def remove_repeated_passages(docs: DataFrame, chunk_bytes: int = 16 << 20) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, chunk_bytes: int = 6 << 20) -> DataFrame:
     """Texts without the bytes covered by a 50-byte string that starts in an earlier document too.
 
     Earlier means a smaller doc_id; rows without an id come last, rows with one id spare each
