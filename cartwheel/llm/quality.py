@@ -16,15 +16,17 @@ from cartwheel.llm.work import stored
 
 BLANKS = " \t\n\x0b\x0c\r"
 WINDOW = 5
-# Transformed statistics and the smallest spread each is given, so that a group in which a
-# statistic hardly varies does not reject documents for trifles.
+TYPICAL_WORDS = 50  # words of the corpus's mean length added to each text, so that few words tell little
+# Transformed statistics, and how finely each can be told: a difference of that size means nothing,
+# also where a statistic never varies.
 FEATURES = {
-    "length": ("ln(1 + n_words)", 1.0),
-    "word_length": ("word_chars / greatest(n_words, 1)", 1.0),
+    "length": ("ln(1 + n_words)", 0.2),
+    "word_length": (f"ln((word_chars + {TYPICAL_WORDS} * typical) / (n_words + {TYPICAL_WORDS}))", 0.01),
     "symbols": ("ln(1 + 100 * n_symbols / greatest(word_chars, 1))", 0.5),
-    "dup_lines": ("ln(1 + n_dup_lines)", 0.5),
+    "dup_lines": ("ln(1 + n_dup_lines)", 0.35),
     "repeats": ("n_repeat_words / greatest(n_words, 1)", 0.05),
 }
+POOLED = 50  # documents that the covariance of all groups counts for in each
 
 
 def let(value: Column, body) -> Column:
@@ -97,53 +99,55 @@ def with_distance(rows: DataFrame, fits: DataFrame, names: list[str]) -> DataFra
     return joined.withColumn("distance", sum((p * p for p in parts), F.lit(0.0))).select(*rows.drop("distance").columns, "distance")
 
 
+def shrunk(fits: DataFrame, cells: list[str]) -> DataFrame:
+    """Draw each group's covariances towards those within all groups, small groups most."""
+    pooled = fits.agg(*[(F.sum(F.col("n") * F.col(c)) / F.sum("n")).alias(f"all_{c}") for c in cells])
+    return fits.crossJoin(F.broadcast(pooled)).withColumns({c: (F.col("n") * F.col(c) + POOLED * F.col(f"all_{c}")) / (F.col("n") + POOLED) for c in cells})  # pooled is one row
+
+
 def core_distances(rows: DataFrame, core: float, steps: int) -> DataFrame:
     """Squared distances from each group's minimum-covariance-determinant estimate.
 
     Starts from medians and quartile ranges, then again and again fits mean and covariance to
-    the `core` share of rows that are nearest, which never raises the determinant.
+    the `core` share of rows that are nearest.
     """
     names, group = list(FEATURES), ["lang_", "source_"]
+    fine = [FEATURES[x][1] ** 2 for x in names]
+    cells = {f"c_{i}_{j}": (i, j) for i in range(len(names)) for j in range(i + 1)}
     ends = rows.groupBy(*group).agg(*[F.percentile_approx(x, [0.25, 0.5, 0.75], 1000).alias(x) for x in names])
+    spread = lambda x: (F.col(x)[2] - F.col(x)[0]) / 1.349
     start = ends.select(
         *group,
         *[F.col(x)[1].alias(f"m_{i}") for i, x in enumerate(names)],
-        *[
-            (1 / F.greatest((F.col(x)[2] - F.col(x)[0]) / 1.349, F.lit(FEATURES[x][1])) if i == j else F.lit(0.0)).alias(f"w_{i}_{j}")
-            for i, x in enumerate(names)
-            for j in range(i + 1)
-        ],
+        *[(1 / F.sqrt(spread(names[i]) ** 2 + fine[i]) if i == j else F.lit(0.0)).alias(f"w_{i}_{j}") for i, j in cells.values()],
     )
     rows = stored(with_distance(rows, start, names), "distances")
     for _ in range(steps):
         limits = rows.groupBy(*group).agg(F.percentile_approx("distance", core, 1000).alias("limit"))
         near = rows.join(limits, group).where("distance <= limit")
-        fits = near.groupBy(*group).agg(
-            *[F.avg(x).alias(f"m_{i}") for i, x in enumerate(names)],
-            *[
-                (F.greatest(F.covar_pop(x, y), F.lit(FEATURES[x][1] ** 2)) if i == j else F.covar_pop(x, y)).alias(f"c_{i}_{j}")
-                for i, x in enumerate(names)
-                for j, y in enumerate(names[: i + 1])
-            ],
-        )
-        rows = stored(with_distance(rows, whitening(stored(fits, "fits"), names), names), "distances")
+        means = [F.avg(x).alias(f"m_{i}") for i, x in enumerate(names)]
+        fits = stored(near.groupBy(*group).agg(F.count("*").alias("n"), *means, *[F.covar_pop(names[i], names[j]).alias(c) for c, (i, j) in cells.items()]), "fits")
+        fits = shrunk(fits, list(cells)).withColumns({f"c_{i}_{i}": F.col(f"c_{i}_{i}") + fine[i] for i in range(len(names))})
+        rows = stored(with_distance(rows, whitening(stored(fits, "shrunk_fits"), names), names), "distances")
     return rows
 
 
-def judge_quality(docs: DataFrame, core: float = 0.75, steps: int = 4, confidence: float = 0.999) -> DataFrame:
+def judge_quality(docs: DataFrame, core: float = 0.85, steps: int = 4, confidence: float = 0.999) -> DataFrame:
     """Statistics of each document and whether it is kept.
 
     base_failed: fewer than 10 words, or over a fifth of them in repeated windows.  Others are
     kept unless their distance from the core of their language and source is beyond the
     `confidence` quantile of clean documents; distances are scaled so that each group's median
-    is what a normal distribution has, if it is larger.  Null text has no words; null language
+    is at most what a normal distribution has.  Null text has no words; null language
     and source are groups of their own; a lone document is its own core and kept.
     """
     stats = text_statistics(docs)
     failed = (F.col("n_words") < 10) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 20)
     stats = stats.withColumn("base_failed", failed).withColumns({"lang_": F.coalesce("lang", F.lit("")), "source_": F.coalesce("source", F.lit(""))})
-    stats = stored(stats.withColumns({n: F.expr(e).cast("double") for n, (e, _) in FEATURES.items()}), "statistics")
-    rows = core_distances(stats.where("not base_failed"), core, steps)
+    stats = stored(stats, "statistics")
+    typical = stats.agg(F.try_divide(F.sum("word_chars"), F.sum("n_words"))).first()[0] or 1.0
+    passed = stats.where("not base_failed").withColumn("typical", F.lit(typical))
+    rows = core_distances(passed.withColumns({n: F.expr(e).cast("double") for n, (e, _) in FEATURES.items()}), core, steps)
     middle = rows.groupBy("lang_", "source_").agg(F.percentile_approx("distance", 0.5, 1000).alias("middle"))
     scale = F.greatest(F.col("middle") / chi_square(0.5, len(FEATURES)), F.lit(1.0))
     judged = rows.join(middle, ["lang_", "source_"]).withColumn("distance", F.col("distance") / scale)

@@ -1,9 +1,13 @@
 """Text statistics against plain Python, and outliers among invented documents."""
 
+import math
 import random
 import re
 
-from cartwheel.llm.quality import judge_quality, text_statistics
+import numpy as np
+import pytest
+
+from cartwheel.llm.quality import FEATURES, POOLED, TYPICAL_WORDS, chi_square, judge_quality, text_statistics
 
 
 def plain(text):
@@ -46,5 +50,59 @@ def test_moderate_outliers(documents):
     assert sum(got[i].kept for i in range(300)) >= 299
 
 
+def vectors(rows):
+    typical = sum(r.word_chars for r in rows) / sum(r.n_words for r in rows)
+    length = lambda r: math.log((r.word_chars + TYPICAL_WORDS * typical) / (r.n_words + TYPICAL_WORDS))
+    vector = lambda r: (math.log1p(r.n_words), length(r), math.log1p(100 * r.n_symbols / r.word_chars), math.log1p(r.n_dup_lines), r.n_repeat_words / r.n_words)
+    return np.array([vector(r) for r in rows])
+
+
+def plain_distances(x, groups, core=0.85, steps=4):
+    """Minimum covariance determinant by concentration steps, in matrices."""
+    quantile = lambda v, p: np.sort(v, axis=0)[math.ceil(p * len(v)) - 1]
+    fine, distance = np.diag([f**2 for _, f in FEATURES.values()]), np.zeros(len(x))
+
+    def measure(own, mean, cov):
+        away = x[own] - mean
+        distance[own] = np.einsum("ij,jk,ik->i", away, np.linalg.inv(cov), away)
+
+    for own in groups:
+        low, middle, high = (quantile(x[own], p) for p in (0.25, 0.5, 0.75))
+        measure(own, middle, np.diag(((high - low) / 1.349) ** 2) + fine)
+    for _ in range(steps):
+        near = [x[own[distance[own] <= quantile(distance[own], core)]] for own in groups]
+        covs = [np.cov(v.T, bias=True) for v in near]
+        pooled = sum(len(v) * c for v, c in zip(near, covs)) / sum(map(len, near))
+        for own, v, c in zip(groups, near, covs):
+            measure(own, v.mean(axis=0), (len(v) * c + POOLED * pooled) / (len(v) + POOLED) + fine)
+    for own in groups:
+        distance[own] /= max(quantile(distance[own], 0.5) / chi_square(0.5, len(FEATURES)), 1)
+    return distance
+
+
+def test_fitted_covariance_decides(documents):
+    """On one made-up site long texts have long words, on the other length says nothing: the same texts differ there."""
+    rng = random.Random(9)
+
+    def text(n, size):
+        return " ".join("".join(rng.choice("abcdefgh") for _ in range(round(size + rng.uniform(-1, 1)))) for _ in range(round(n)))
+
+    rows = []
+    for i in range(300):
+        part = rng.random()
+        rows.append((i, text(60 * 10**part, 4 + 5 * part), "en", "tied", 1))
+        rows.append((1000 + i, text(60 * 10 ** rng.random(), 4 + 5 * part), "en", "free", 1))
+    rows += [(2000 + i, text(560, 4.5), "en", "tied" if i % 2 else "free", 1) for i in range(10)]
+    got = judge_quality(documents(rows)).collect()
+    source = np.array([r.source for r in got])
+    expected = plain_distances(vectors(got), [np.flatnonzero(source == s) for s in ("tied", "free")])
+    assert [r.distance for r in got] == pytest.approx(expected.tolist(), rel=1e-6)
+    assert {(r.source, r.kept) for r in got if r.doc_id >= 2000} == {("tied", False), ("free", True)}
+
+
+def test_texts_without_words(documents):
+    assert not any(r.kept for r in judge_quality(documents([(1, None), (2, ""), (2, " ")])).collect())
+
+
 def test_empty_table(documents):
     assert judge_quality(documents([])).count() == 0
