@@ -79,7 +79,7 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Personal data in each document: counts by kind, and where the spans lie."""
+    """Personal data in each document: counts by kind, where the spans lie, and the text without them."""
     found = sanitising.find_personal_data(table(spark, source_dir, "documents"))
     count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
@@ -88,6 +88,8 @@ def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
         *[count(kind) for kind in sanitising.PATTERNS],
         F.sha2(listed("base").cast("binary"), 256).alias("base_sha256"),
         listed("spans").alias("spans"),
+        F.size("spans").cast("long").alias("n_spans"),
+        sanitising.sanitised(F.col("text"), F.col("spans")).alias("sanitised"),
     )
 
 

@@ -4,6 +4,10 @@ Fixed patterns find addresses and numbers.  Each value found is a protected enti
 co-occurrence then tells how much a word discloses of it: the pointwise mutual information
 of word and entity, as a share of the entity's own information.  Words beyond the disclosure
 threshold are spans wherever they occur; sanitising puts a general label in place of each.
+
+Values that are new each time, such as passwords and access keys, are protected too.  The name
+that they are assigned to gives them away: it is seen with ever different values, all of which
+look random.
 """
 
 from __future__ import annotations
@@ -23,6 +27,12 @@ PATTERNS = {
     "card": r"[0-9](?:[0-9\x20-](?<![\x20-][\x20-]))+(?<=[0-9])",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+# What stands after an equals sign or a colon, and the name before that sign.
+ASSIGNED = r"(?<=[=:][\x20\"']{0,2})(?=[A-Za-z0-9+/_-]*[0-9])[A-Za-z0-9+/_-]{12,}"
+NAME = r"([A-Za-z][A-Za-z0-9_.-]*)[\x20\"']*[=:][\x20\"']*$"
+NAME_REACH = 64
+SWITCH = "(?<=[0-9])(?=[A-Za-z])|(?<=[A-Za-z])(?=[0-9])"
+RANDOM = 3  # changes between letters and digits in a value that looks random
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 NEIGHBOURS = 4  # words on each side that tell one passage with a word from another
 SPAN = "array<struct<kind:string,start:int,end:int,value:string>>"
@@ -63,18 +73,37 @@ def base_spans(docs: DataFrame) -> DataFrame:
     return docs.withColumn("base", F.concat(*parts))
 
 
+def context(text: Column, span: Column, reach: int) -> Column:
+    """A number for what stands around a span."""
+    left = F.greatest(span["start"] - reach, F.lit(0))
+    return F.xxhash64(text.substr(left + 1, span["end"] - left + reach)).alias("context")
+
+
+def secret_values(found: DataFrame, reach: int, support: int) -> DataFrame:
+    """(row, span, context): random values of names that are seen with `support` different ones or more."""
+    text = F.col("text")
+    values = found.where(text.rlike(ASSIGNED)).select("row", "text", F.explode(matches(text, ASSIGNED)).alias("match"))
+    values = values.where(F.regexp_count("match.value", F.lit(SWITCH)) >= RANDOM)
+    first = F.greatest(F.col("match.start") - NAME_REACH, F.lit(0))
+    before = text.substr(first + 1, F.col("match.start") - first)
+    name = F.lower(F.regexp_extract(before, NAME, 1)).alias("name")
+    span = F.struct(F.lit("secret").alias("kind"), "match.start", "match.end", "match.value").alias("span")
+    named = stored(values.select("row", span, name, context(text, F.col("match"), reach)).where("name != ''"), "assigned_values")
+    telling = named.groupBy("name").agg(F.count_distinct("span.value").alias("n")).where(F.col("n") >= support).select("name")
+    return named.join(telling, "name").select("row", "span", "context")
+
+
 def document_terms(found: DataFrame) -> DataFrame:
     """(row, term): each word of each document once, in small letters."""
     terms = found.select("row", F.explode(F.array_distinct(F.split(F.lower("text"), r"\s+"))).alias("term"))
     return terms.where("term != ''")
 
 
-def disclosing_terms(found: DataFrame, reach: int, threshold: float, support: int) -> DataFrame:
+def disclosing_terms(found: DataFrame, secrets: DataFrame, reach: int, threshold: float, support: int) -> DataFrame:
     """(term): words whose presence anywhere in a document gives away personal data."""
-    near = found.where(F.size("base") > 0).select("row", "text", F.explode("base").alias("entity"))
-    left = F.greatest(F.col("entity.start") - reach, F.lit(0))
-    around = F.col("text").substr(left + 1, F.col("entity.end") - left + reach)
-    near = near.select("row", F.col("entity.value").alias("entity"), F.xxhash64(around).alias("context")).distinct()
+    near = found.where(F.size("base") > 0).select("row", "text", F.explode("base").alias("span"))
+    near = near.select("row", "span", context(F.col("text"), F.col("span"), reach)).unionByName(secrets)
+    near = near.select("row", F.col("span.value").alias("entity"), "context").distinct()
     counts = near.groupBy("entity").agg(F.count_distinct("row").alias("with_entity"), F.count_distinct("context").alias("contexts"))
     entities = stored(counts.where(F.col("contexts") >= support).drop("contexts"), "entities")
     # `support` contexts of a row are as many as the decision needs.
@@ -117,7 +146,8 @@ def find_personal_data(docs: DataFrame, reach: int = 60, threshold: float = 0.9,
     """Add base and spans to doc_id and text: arrays of kind, start, end and value.
 
     base holds what the fixed patterns find, by kind (email, ip, card, phone) and start; spans
-    adds every occurrence, in any document, of words (kind term) that disclose at least
+    adds random values (kind secret) of names that have `support` different ones or more, and
+    every occurrence, in any document, of words (kind term) that disclose at least
     `threshold` of the information of such a value.  Words count as occurring with a value when
     one document has both.  There, the value must have `support` different contexts or more, of
     `reach` characters on each side, and the word as many different neighbours, so that copies
@@ -127,11 +157,15 @@ def find_personal_data(docs: DataFrame, reach: int = 60, threshold: float = 0.9,
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     found = stored(base_spans(docs).withColumn("row", F.monotonically_increasing_id()), "personal_data")
-    telling = stored(disclosing_terms(found, reach, threshold, support), "disclosing_terms")
+    secrets = stored(secret_values(found, reach, support), "secret_values")
+    telling = stored(disclosing_terms(found, secrets, reach, threshold, support), "disclosing_terms")
     terms = document_terms(found).join(telling, "term").groupBy("row").agg(F.collect_list("term").alias("terms"))
-    marked = F.when(F.col("terms").isNotNull(), places(F.col("text"), F.col("terms"), F.col("base")))
-    spans = F.concat("base", F.coalesce(marked, F.expr(f"cast(array() as {SPAN})")))
-    return found.join(terms, "row", "left").select("doc_id", "text", "base", spans.alias("spans"))
+    hidden = secrets.groupBy("row").agg(F.sort_array(F.collect_list("span")).alias("secrets"))
+    added = hidden.join(terms, "row", "full")
+    nothing = F.expr(f"cast(array() as {SPAN})")
+    known = F.concat("base", F.coalesce("secrets", nothing))
+    marked = F.when(F.col("terms").isNotNull(), places(F.col("text"), F.col("terms"), known))
+    return found.join(added, "row", "left").select("doc_id", "text", "base", F.concat(known, F.coalesce(marked, nothing)).alias("spans"))
 
 
 def sanitised(text: Column, spans: Column) -> Column:

@@ -61,5 +61,19 @@ def test_disclosing_word_is_marked_everywhere(documents):
         assert all(r.text[s.start : s.end] == s.value for s in terms) and "zorblatt" not in r.clean.lower()
 
 
+def test_values_of_telling_names_are_secret(documents):
+    """Made-up keys: a name with different random values gives them away, one with a single value does not."""
+    rng = random.Random(5)
+    key = lambda: "".join(rng.choice("0123456789abcdef") for _ in range(36)) + "a1b2"
+    keys = [key() for _ in range(6)]
+    rows = [(i, f'é one access_key = "{k}" two') for i, k in enumerate(keys)] + [(6, f"Access_Key={keys[0]}")]
+    rows += [(10 + i, f"build: a1b2c3d4e5f6a7b8 size=1200 page {i}") for i in range(5)] + [(20, "name=spring2024newsletter"), (21, "= " + keys[1])]
+    found = find_personal_data(documents(rows)).withColumn("clean", sanitised(F.col("text"), F.col("spans"))).collect()
+    for r in found:
+        own = [r.text[s.start : s.end] for s in r.spans if s.kind == "secret"]
+        assert own == ([keys[r.doc_id % 6]] if r.doc_id < 7 else [])
+        assert r.doc_id >= 7 or keys[r.doc_id % 6] not in r.clean
+
+
 def test_empty_table(documents):
     assert find_personal_data(documents([])).count() == 0
