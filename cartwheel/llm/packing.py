@@ -15,13 +15,17 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.llm.tokens import word_tokenizer
+from cartwheel.llm.work import text_bytes
 
+KEYS = 3
+PARTITION_BYTES = 256 << 20  # most text in a task, however much there is in all
 PIECES = "doc_id long, start long, length long, tokens binary, doc_tokens long, sequence_id long, offset long"
 K1, B = 1.2, 0.75
+COMMON = 16  # a term in more than one of so many documents has a row of scores for all of them
 TOP = 32  # ranked first; the others only if a window needs them
 
 
@@ -41,20 +45,28 @@ class Bm25Shard:
         self.weights = idf[self.terms] * tf * (K1 + 1) / (tf + norm[owner])
         by_term = np.argsort(self.terms, kind="stable")
         self.owners, self.scores = owner[by_term], self.weights[by_term]
-        self.lists = np.concatenate([[0], np.cumsum(df)])
-        self.size = len(documents)
-
-    def ranked(self, seed: int, query_terms: int, unused: np.ndarray) -> Iterator[int]:
-        """Unused documents, those most like the seed first; the seed's heaviest terms are the query."""
-        own = slice(self.bounds[seed], self.bounds[seed + 1])
-        terms, weights = self.terms[own], self.weights[own]
-        if len(terms) > query_terms:
-            terms = terms[np.argpartition(-weights, query_terms)[:query_terms]]
-        spans = [slice(self.lists[t], self.lists[t + 1]) for t in terms]
-        owners = np.concatenate([self.owners[s] for s in spans])
-        found = np.bincount(owners, np.concatenate([self.scores[s] for s in spans]), self.size)
+        self.ends = np.cumsum(df)
+        self.df, self.size = df, len(documents)
+        common = np.flatnonzero(df > len(documents) / COMMON)
+        self.row = np.full(len(df), -1)
+        self.row[common] = np.arange(len(common))
+        self.rows = np.zeros((len(common), len(documents)), np.float32)
+        inside = self.row[self.terms] >= 0
+        self.rows[self.row[self.terms[inside]], owner[inside]] = self.weights[inside]
+
+    def likeness(self, seed: int) -> np.ndarray:
+        """Every document's score with all terms of the seed as the query."""
+        terms = self.terms[self.bounds[seed] : self.bounds[seed + 1]]
+        rows = self.row[terms]
+        terms = terms[rows < 0]
+        counts = self.df[terms]
+        places = np.arange(counts.sum()) + np.repeat(self.ends[terms] - np.cumsum(counts), counts)
+        return np.bincount(self.owners[places], self.scores[places], self.size) + self.rows[rows[rows >= 0]].sum(axis=0)
+
+    def ranked(self, seed: int, unused: np.ndarray) -> Iterator[int]:
+        """Unused documents, those most like the seed first."""
         open_ones = np.flatnonzero(unused)
-        found = -found[open_ones]
+        found = -self.likeness(seed)[open_ones]
         if len(found) > TOP:
             best = np.argpartition(found, TOP)[:TOP]
             yield from open_ones[best[np.argsort(found[best], kind="stable")]].tolist()
@@ -63,7 +75,7 @@ class Bm25Shard:
         yield from open_ones[np.argsort(found, kind="stable")].tolist()
 
 
-def fill(documents: list[np.ndarray], length: int, query_terms: int) -> Iterator[list[tuple[int, int, int]]]:
+def fill(documents: list[np.ndarray], length: int) -> Iterator[list[tuple[int, int, int]]]:
     """Windows as lists of (document, start, end); every token is in exactly one."""
     index = Bm25Shard(documents)
     unused = np.array([len(d) > 0 for d in documents])
@@ -81,7 +93,7 @@ def fill(documents: list[np.ndarray], length: int, query_terms: int) -> Iterator
         window, room = [(seed, start, end)], length - (end - start)
         rest = (seed, end) if end < len(documents[seed]) else None
         if room:
-            for d in index.ranked(seed, query_terms, unused):
+            for d in index.ranked(seed, unused):
                 end = min(len(documents[d]), room)
                 window.append((d, 0, end))
                 unused[d] = False
@@ -108,10 +120,10 @@ def binary_parts(window: list[tuple[int, int, int]]) -> Iterator[list[tuple[int,
                 part, room = [], 1 << (total.bit_length() - 1) if total else 0
 
 
-def packed_shard(ids: list, tokens: list[np.ndarray], first: int, length: int, query_terms: int) -> tuple[pa.RecordBatch, int]:
+def packed_shard(ids: list, tokens: list[np.ndarray], first: int, length: int) -> tuple[pa.RecordBatch, int]:
     """The pieces of one shard, and the number of its sequences."""
     rows, sequence = [], first
-    for window in fill(tokens, length, query_terms):
+    for window in fill(tokens, length):
         full = sum(end - start for _, start, end in window) == length
         for part in [window] if full else binary_parts(window):
             offset = 0
@@ -125,9 +137,13 @@ def packed_shard(ids: list, tokens: list[np.ndarray], first: int, length: int, q
     return pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(columns, kinds)], names), sequence - first
 
 
-def lexical_key(text):
-    """A word that similar texts are likely to share: the one with the smallest hash."""
-    return F.array_min(F.transform(F.split(F.coalesce(text, F.lit("")), " "), lambda w: F.xxhash64(w)))
+def lexical_keys(text: Column) -> list[Column]:
+    """Words that similar texts are likely to share: those with the smallest hashes, by several hashes.
+
+    Where many texts agree in the first, the next ones keep like texts together.
+    """
+    words = F.split(F.coalesce(text, F.lit("")), " ")
+    return [F.array_min(F.transform(words, lambda w: F.xxhash64(w, F.lit(i)))).alias(f"near_{i}") for i in range(KEYS)]
 
 
 def pack(
@@ -136,7 +152,6 @@ def pack(
     length: int = 4096,
     end_id: int = 2,
     shard_tokens: int = 1 << 21,
-    query_terms: int = 48,
 ) -> DataFrame:
     """Pieces of all documents, laid out in sequences of at most `length` tokens.
 
@@ -145,7 +160,7 @@ def pack(
     sequence and place in it (offset).  Every document ends with `end_id`, so null and empty
     texts are one token long.  Every row is packed on its own, also repeated ones and those
     without an id.  `shard_tokens` bounds what one index holds (one longer document is a
-    shard by itself); `query_terms` is the number of a seed's terms that are searched.
+    shard by itself).
     """
 
     def work(batches):
@@ -157,15 +172,18 @@ def pack(
                 raw = text.as_buffer().to_pybytes() if text.is_valid else b""
                 found = np.frombuffer(b"".join([*tokenizer.encode(raw), end]), np.uint32)
                 if held and held + len(found) > shard_tokens:
-                    out, n = packed_shard(ids, tokens, sequence, length, query_terms)
+                    out, n = packed_shard(ids, tokens, sequence, length)
                     yield out
                     ids, tokens, held, sequence = [], [], 0, sequence + n
                 ids.append(doc_id)
                 tokens.append(found)
                 held += len(found)
         if ids:
-            yield packed_shard(ids, tokens, sequence, length, query_terms)[0]
+            yield packed_shard(ids, tokens, sequence, length)[0]
 
-    dealt = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"), lexical_key(F.col("text")).alias("near"))
-    dealt = dealt.repartitionByRange("near", "doc_id").sortWithinPartitions("near", "doc_id")
+    keys = [f"near_{i}" for i in range(KEYS)]
+    dealt = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"), *lexical_keys(F.col("text")))
+    parts = text_bytes(docs) // PARTITION_BYTES
+    more = [parts] if parts > int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) else []
+    dealt = dealt.repartitionByRange(*more, *keys, "doc_id").sortWithinPartitions(*keys, "doc_id")
     return dealt.select("doc_id", "text").mapInArrow(work, PIECES)

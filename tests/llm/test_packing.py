@@ -1,13 +1,14 @@
 """Packed pieces give back every document and waste nothing."""
 
+import math
 import os
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from cartwheel.llm.packing import pack
+from cartwheel.llm.packing import B, K1, Bm25Shard, pack
 
 
 def path():
@@ -47,5 +48,23 @@ def test_neighbours_share_a_window(documents):
     assert sum(len(k) == 1 for k in kinds.values()) >= len(kinds) - 1
 
 
+def test_all_terms_are_searched():
+    """Scores of a shard against the formula, so that the best neighbours in it are the true ones."""
+    rng = np.random.default_rng(4)
+    documents = [np.minimum(rng.zipf(1.3, rng.integers(1, 300)), 5000).astype(np.uint32) for _ in range(120)]
+    counts = [Counter(d.tolist()) for d in documents]
+    df = Counter(t for c in counts for t in c)
+    mean = sum(map(len, documents)) / len(documents)
+
+    def score(seed, other):
+        idf = lambda t: math.log1p((len(documents) - df[t] + 0.5) / (df[t] + 0.5))
+        norm = K1 * (1 - B + B * len(documents[other]) / mean)
+        return sum(idf(t) * counts[other][t] * (K1 + 1) / (counts[other][t] + norm) for t in counts[seed])
+
+    shard = Bm25Shard(documents)
+    for seed in range(0, 120, 7):
+        assert shard.likeness(seed) == pytest.approx([score(seed, d) for d in range(120)], rel=1e-5)
+
+
 def test_empty_table(documents):
     assert pack(documents([]), path()).count() == 0
