@@ -18,10 +18,11 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartwheel.llm.quality import let
 from cartwheel.llm.tokens import word_tokenizer
 from cartwheel.llm.work import text_bytes
 
-KEYS = 3
+OTHER_ORDER = 0x2545F4914F6CDD1D  # turns the order of hashes into another one
 PARTITION_BYTES = 256 << 20  # most text in a task, however much there is in all
 PIECES = "doc_id long, start long, length long, tokens binary, doc_tokens long, sequence_id long, offset long"
 K1, B = 1.2, 0.75
@@ -137,13 +138,14 @@ def packed_shard(ids: list, tokens: list[np.ndarray], first: int, length: int) -
     return pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(columns, kinds)], names), sequence - first
 
 
-def lexical_keys(text: Column) -> list[Column]:
-    """Words that similar texts are likely to share: those with the smallest hashes, by several hashes.
+def lexical_keys(text: Column) -> Column:
+    """Two words that similar texts are likely to share: those with the smallest hashes, by two orders.
 
-    Where many texts agree in the first, the next ones keep like texts together.
+    Where many texts agree in the first, the second keeps like texts together.
     """
-    words = F.split(F.coalesce(text, F.lit("")), " ")
-    return [F.array_min(F.transform(words, lambda w: F.xxhash64(w, F.lit(i)))).alias(f"near_{i}") for i in range(KEYS)]
+    hashes = F.transform(F.split(F.coalesce(text, F.lit("")), " "), lambda w: F.xxhash64(w))
+    other = lambda h: F.array_min(F.transform(h, lambda x: x.bitwiseXOR(F.lit(OTHER_ORDER))))
+    return let(hashes, lambda h: F.struct(F.array_min(h).alias("first"), other(h).alias("second"))).alias("near")
 
 
 def pack(
@@ -181,9 +183,8 @@ def pack(
         if ids:
             yield packed_shard(ids, tokens, sequence, length)[0]
 
-    keys = [f"near_{i}" for i in range(KEYS)]
-    dealt = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"), *lexical_keys(F.col("text")))
+    dealt = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"), lexical_keys(F.col("text")))
     parts = text_bytes(docs) // PARTITION_BYTES
     more = [parts] if parts > int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) else []
-    dealt = dealt.repartitionByRange(*more, *keys, "doc_id").sortWithinPartitions(*keys, "doc_id")
+    dealt = dealt.repartitionByRange(*more, "near", "doc_id").sortWithinPartitions("near", "doc_id")
     return dealt.select("doc_id", "text").mapInArrow(work, PIECES)
