@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.llm.links import components
-from cartwheel.llm.text import grams, hashed_words, mix
+from cartwheel.llm.text import grams, hashed_words, mix, portions
 from cartwheel.llm.work import stored
 
 BANDS, ROWS = 32, 5
@@ -53,7 +53,7 @@ def shingle_sets(column) -> list[np.ndarray]:
 
 def sketches(batches):
     """Size, identity and MinHash signature of each document's set."""
-    for batch in batches:
+    for batch in portions(batches):
         sets = shingle_sets(batch.column(1))
         sizes = np.array([len(s) for s in sets], np.int64)
         full = np.flatnonzero(sizes)
@@ -106,7 +106,7 @@ def surviving(similarity: float, miss: float):
     """Compare signatures of pairs batch by batch and keep pairs that may be similar enough."""
 
     def work(batches):
-        for batch in batches:
+        for batch in portions(batches):
             one, two = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint32).reshape(-1, BANDS * ROWS) for i in (2, 3))
             alive, equal = np.arange(batch.num_rows), np.zeros(batch.num_rows, np.int64)
             for k, least in enumerate(least_matches(similarity, miss)):
@@ -124,7 +124,7 @@ def similar(similarity: float):
 
     def work(batches):
         last = (None, None)
-        for batch in batches:
+        for batch in portions(batches):
             kept = []
             a_ids, b_sets = batch.column(0).to_pylist(), shingle_sets(batch.column(3))
             for row, (a, theirs) in enumerate(zip(a_ids, b_sets)):

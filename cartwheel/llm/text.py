@@ -18,6 +18,7 @@ BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
 STEP = np.uint64(0xD6E8FEB86659FD93)
 SLICE_BYTES = 1 << 20
+PORTION_ROWS = 500
 
 # Bytes that belong to a word: all but blanks and the control characters tab to carriage return.
 NOT_BLANK = np.ones(256, bool)
@@ -53,6 +54,13 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h
 
 
+def portions(batches: Iterator[pa.RecordBatch], rows: int = PORTION_ROWS) -> Iterator[pa.RecordBatch]:
+    """The batches cut into parts of at most so many rows, so that what is made of one part is small."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, rows):
+            yield batch.slice(first, rows)
+
+
 def text_buffer(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """Offsets (one more than rows) and bytes of a string column; null counts as empty."""
     if isinstance(column, pa.ChunkedArray):

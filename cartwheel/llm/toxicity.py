@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from cartwheel.llm.text import portions
 from cartwheel.llm.work import free_name, stored
 
 BEGINNINGS = (4, 5)
@@ -41,7 +42,7 @@ def with_traits(docs: DataFrame, name: str, vocabulary: list[str] | None) -> Dat
     wanted = None if vocabulary is None else {v.encode() for v in vocabulary}
 
     def work(batches):
-        for batch in batches:
+        for batch in portions(batches):
             rows = []
             for text in batch.column(at):
                 found = traits(text.as_buffer().to_pybytes()) if text.is_valid else set()
