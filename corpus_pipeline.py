@@ -29,9 +29,14 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
+    """The document with the smallest id of each group of near duplicates.
+
+    The ids to drop are stored first: Spark then knows how few they are and sends them to the
+    documents, where it would else sort all texts by id.
+    """
     groups = near_duplicates.near_duplicate_groups(docs)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    repeated = stored(groups.where("doc_id != component_id").select("doc_id").distinct(), "repeated")
+    return docs.join(repeated, "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
