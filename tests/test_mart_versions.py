@@ -1,6 +1,8 @@
 """Marts know what they were built from, and an empty build hides older rows."""
 
+import contextlib
 import datetime as dt
+import io
 import os
 import shutil
 import tempfile
@@ -8,7 +10,7 @@ import tempfile
 import pytest
 
 from cartwheel.operators.versions import RECORDS, current_versions, read_current, write_version
-from cartwheel.plans import marts, publishing
+from cartwheel.plans import cohort, marts, publishing
 from cartwheel.plans.marts import MartStore, current_mart
 from cartwheel.sources.ingest import RawTables, ingest_raw_bundle
 from cartwheel.sources.tables import RetailSource, read_table
@@ -114,3 +116,12 @@ def test_stopped_ingest_leaves_the_earlier_copy(spark, sf0001):
     with pytest.raises(Exception, match="(?i)parquet"):
         ingest_raw_bundle(spark, broken, raw, ("sellers",))
     assert RawTables(spark, raw).sellers().count() == read_table(spark, sf0001, "sellers").count()
+
+
+def test_marts_are_stored_compactly_and_cohorts_shuffle_persons_once(extracts):
+    source, store = extracts
+    rows = marts.build_cohort_retention(source, store)
+    assert all(name.endswith(".zstd.parquet") for name in rows.inputFiles())
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        cohort.with_cohort(source.orders(), source.customers()).explain()
+    assert plan.getvalue().count("hashpartitioning(customer_unique_id") == 1
