@@ -14,7 +14,16 @@ from cartwheel.llm.vectors import whole_vectors
 from cartwheel.llm.whitening import whiten
 
 
+BATCH_BYTES = 4 << 20
+
+
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """A table of the folder.
+
+    Spark hands rows to Python 10,000 at a time, however long their texts are, and holds each such
+    batch on both sides.  From here on the session also ends a batch at BATCH_BYTES.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
